@@ -103,7 +103,7 @@ class TableStore:
         schema = STORED_TABLES[name]
         return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
 
-    def _conform(self, name: str, df: DataFrame) -> DataFrame:
+    def conform(self, name: str, df: DataFrame) -> DataFrame:
         schema = STORED_TABLES[name]
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
@@ -115,7 +115,7 @@ class TableStore:
         on exactly the rows that will be written.
         """
         path = self.staging_path(name)
-        self._conform(name, df).write.mode("errorifexists").parquet(path)
+        self.conform(name, df).write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(STORED_TABLES[name]).parquet(path)
 
     def stage_frame(self, label: str, df: DataFrame) -> DataFrame:
@@ -125,7 +125,7 @@ class TableStore:
         return self.spark.read.parquet(path)
 
     def append(self, name: str, df: DataFrame) -> None:
-        writer = self._conform(name, df).write.mode("append")
+        writer = self.conform(name, df).write.mode("append")
         if name in PARTITION_COLUMNS:
             writer = writer.partitionBy(PARTITION_COLUMNS[name])
         writer.parquet(self.path(name))
@@ -166,13 +166,13 @@ class TableStore:
         table = self.read("forecasts")
         deleted = table.where(F.col("month") == F.lit(month)).count()
         part = f"{self.path('forecasts')}/{month_partition(month)}"
-        rows = self._conform("forecasts", batch).drop("month")
+        rows = self.conform("forecasts", batch).drop("month")
         rows.write.mode("overwrite").parquet(part)
         return deleted
 
     def overwrite_partitions(self, name: str, df: DataFrame) -> None:
         """Rewrite only the partitions present in ``df`` (dynamic partition overwrite)."""
-        (self._conform(name, df).write.mode("overwrite")
+        (self.conform(name, df).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION_COLUMNS[name]).parquet(self.path(name)))
 
@@ -183,18 +183,34 @@ class TableStore:
         rows.withColumn("reject_reason", reason_col).write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path).count()
 
+    def seed(self, name: str, df: DataFrame) -> None:
+        """Replace the whole table with ``df`` (used to start from a stored snapshot)."""
+        writer = self.conform(name, df).write.mode("overwrite")
+        if name in PARTITION_COLUMNS:
+            writer = writer.partitionBy(PARTITION_COLUMNS[name])
+        writer.parquet(self.path(name))
+
+    def marker(self, *parts: str) -> str:
+        return "/".join([self.root, "_progress", *parts])
+
+    def done(self, *parts: str) -> bool:
+        return self.fs.exists(self.marker(*parts))
+
+    def mark_done(self, *parts: str, text: str = "") -> None:
+        self.fs.touch(self.marker(*parts), text)
+
     def count(self, name: str) -> int:
         return self.read(name).count()
 
 
-def assign_ids(df: DataFrame, start: int, order: list) -> DataFrame:
-    """Give each row a unique ``id`` >= ``start``, rising in ``order``.
+def assign_ids(df: DataFrame, start: int, order: list | None = None) -> DataFrame:
+    """Give each row a unique ``id`` >= ``start``, rising in ``order`` when given.
 
     A global sort range-partitions the rows, so partition numbers follow the
     order; ``monotonically_increasing_id`` then rises with it across
     partitions. Ids have gaps, which the tables allow, and need no
-    single-partition window.
+    single-partition window. Without ``order`` no sort is done.
     """
     cols = [c for c in df.columns if c != "id"]
-    ordered = df.orderBy(*order)
+    ordered = df.orderBy(*order) if order else df
     return ordered.select((F.monotonically_increasing_id() + F.lit(start)).alias("id"), *cols)
