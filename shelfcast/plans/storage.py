@@ -46,6 +46,12 @@ class FileSystem:
         out.write(bytearray(text.encode("utf-8")))
         out.close()
 
+    def write_bytes(self, path: str, data: bytes) -> None:
+        p, fs = self._fs(path)
+        out = fs.create(p, True)
+        out.write(bytearray(data))
+        out.close()
+
     def read_text(self, path: str) -> str:
         p, fs = self._fs(path)
         stream = fs.open(p)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import io
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -66,3 +69,29 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, uniquely named folder for one run of ``job``."""
     return f"{checkpoint_root(spark)}/shelfcast/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (``mapInPandas``, UDFs).
+
+    The package is zipped into the shared work folder and added with
+    ``addPyFile`` once per SparkContext; when the package is installed on
+    every node this is harmless.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_shelfcast_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".json", ".sql")):
+                    full = os.path.join(folder, name)
+                    arc = os.path.relpath(full, os.path.dirname(package_dir))
+                    zf.write(full, arc)
+    from shelfcast.plans.storage import FileSystem
+    target = f"{checkpoint_root(spark)}/shelfcast/lib/shelfcast-{uuid.uuid4().hex[:12]}.zip"
+    FileSystem(spark).write_bytes(target, buffer.getvalue())
+    sc.addPyFile(target)
+    sc._shelfcast_shipped = True
