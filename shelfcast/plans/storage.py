@@ -40,6 +40,10 @@ class FileSystem:
         p, fs = self._fs(path)
         return bool(fs.exists(p))
 
+    def is_dir(self, path: str) -> bool:
+        p, fs = self._fs(path)
+        return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
     def touch(self, path: str, text: str = "") -> None:
         p, fs = self._fs(path)
         out = fs.create(p, True)

@@ -35,6 +35,13 @@ QUARANTINE = _s(("post_id", LongType()), ("item_id", LongType()), ("shop_id", Lo
                 ("flag_problem", BooleanType()), ("posted_at", TimestampNTZType()),
                 ("received_at", TimestampNTZType()), ("reason", StringType()))
 
+# Effective target per key seen so far by the streaming late-actual merge.
+TARGET_STATE = _s(("item_id", LongType()), ("shop_id", LongType()), ("month", DateType()),
+                  ("loaded_at", TimestampNTZType()), ("units", DoubleType()))
+
+DAILY_FEEDBACK = _s(("day", DateType()), ("n_submissions", LongType()),
+                    ("n_accepted", LongType()), ("n_flagged", LongType()))
+
 STORED_TABLES = {
     "shops": SHOPS,
     "items": ITEMS,
@@ -42,7 +49,9 @@ STORED_TABLES = {
     "feedback": FEEDBACK,
     "problems": PROBLEMS,
     "quarantine": QUARANTINE,
+    "target_state": TARGET_STATE,
+    "daily_feedback": DAILY_FEEDBACK,
 }
 
 # Tables written partitioned, and by which column.
-PARTITION_COLUMNS = {"forecasts": "month"}
+PARTITION_COLUMNS = {"forecasts": "month", "target_state": "month"}
