@@ -39,6 +39,10 @@ QUARANTINE = _s(("post_id", LongType()), ("item_id", LongType()), ("shop_id", Lo
 TARGET_STATE = _s(("item_id", LongType()), ("shop_id", LongType()), ("month", DateType()),
                   ("loaded_at", TimestampNTZType()), ("units", DoubleType()))
 
+# Verdict per post seen by the streaming daily counts (first delivery wins).
+POST_VERDICTS = _s(("post_id", LongType()), ("day", DateType()), ("accepted", BooleanType()),
+                   ("flagged", BooleanType()))
+
 DAILY_FEEDBACK = _s(("day", DateType()), ("n_submissions", LongType()),
                     ("n_accepted", LongType()), ("n_flagged", LongType()))
 
@@ -51,7 +55,8 @@ STORED_TABLES = {
     "quarantine": QUARANTINE,
     "target_state": TARGET_STATE,
     "daily_feedback": DAILY_FEEDBACK,
+    "post_verdicts": POST_VERDICTS,
 }
 
 # Tables written partitioned, and by which column.
-PARTITION_COLUMNS = {"forecasts": "month", "target_state": "month"}
+PARTITION_COLUMNS = {"forecasts": "month", "target_state": "month", "post_verdicts": "day"}

@@ -147,25 +147,36 @@ def stream_score_features(spark: SparkSession, folder: str, store_root: str | No
 
 
 def daily_feedback_counts_into(store: TableStore, t: Tables, max_files_per_trigger=None) -> None:
-    """Running counts per posted day, with redeliveries dropped by streaming state.
+    """Running counts per posted day; redeliveries count once, late posts on their own day.
 
-    ``dropDuplicates`` keeps every post id in the state store (lateness has
-    no bound, so no watermark can retire them); the per-day aggregate is
-    small and is rewritten whole after each micro-batch.
+    Each micro-batch keeps the first delivery of every new post (its verdict
+    is appended to a table partitioned by day, skipping posts already seen),
+    then recounts only the days that batch touched and rewrites their rows
+    of the small per-day table. Lateness has no bound, so the seen-post
+    table is the state; it is a plain table, not a streaming state store.
     """
+    store.create_tables(["post_verdicts", "daily_feedback"])
     items, shops = _catalogues(store, t)
-    posts = stream_table(store.spark, t.folder, "feedback_posts", max_files_per_trigger)
-    judged = fb.with_verdict(posts.dropDuplicates(["post_id"]), items, shops)
-    daily = judged.groupBy(F.to_date("posted_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("n_submissions"),
-        F.count(F.when(F.col("accepted"), F.lit(1))).alias("n_accepted"),
-        F.count(F.when(F.col("accepted") & F.col("flag_problem"), F.lit(1))).alias("n_flagged"))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        store.conform("daily_feedback", batch).write.mode("overwrite").parquet(
-            store.path("daily_feedback"))
+        judged = fb.with_verdict(fb.submissions(batch), items, shops).select(
+            "post_id", F.to_date("posted_at").alias("day"), "accepted",
+            (F.col("accepted") & F.col("flag_problem")).alias("flagged"))
+        staged = store.stage_frame("verdicts", judged)
+        store.insert_if_absent("post_verdicts", staged, ["post_id"])
+        days = [r.day for r in staged.select("day").distinct().collect()]
+        if not days:
+            return
+        recount = (store.read("post_verdicts").where(F.col("day").isin(days))
+                   .groupBy("day").agg(
+                       F.count(F.lit(1)).alias("n_submissions"),
+                       F.count(F.when(F.col("accepted"), F.lit(1))).alias("n_accepted"),
+                       F.count(F.when(F.col("flagged"), F.lit(1))).alias("n_flagged")))
+        kept = store.read("daily_feedback").where(~F.col("day").isin(days))
+        store.seed("daily_feedback", store.stage("daily_feedback", kept.unionByName(recount)))
 
-    run_to_end(daily.writeStream.outputMode("complete").foreachBatch(each_batch),
+    posts = stream_table(store.spark, t.folder, "feedback_posts", max_files_per_trigger)
+    run_to_end(posts.writeStream.foreachBatch(each_batch),
                store.marker("checkpoints", "daily_feedback"))
 
 

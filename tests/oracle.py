@@ -1,7 +1,7 @@
 """Comparing a Spark result with the same question asked of DuckDB.
 
 Values are normalised so that engine-specific spellings do not matter:
-NULL and NaN are equal, floats compare to about nine significant digits
+NULL and NaN are equal, floats compare with a relative tolerance of 1e-9
 (summation order differs between engines), and arrays compare element-wise.
 Rows compare as multisets unless ``ordered`` is set.
 """
@@ -31,7 +31,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, bool):
         return v
     if isinstance(v, (list, tuple)):
@@ -46,7 +46,18 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, repr(type(x)), str(x)) for x in row)
+    return tuple((x is None, repr(type(x)), f"{x:.6g}" if isinstance(x, float) else str(x))
+                 for x in row)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-12)
+    return a == b
 
 
 def spark_rows(df, columns=None):
@@ -68,7 +79,7 @@ def compare(df, con, sql, ordered: bool = False, columns=None):
     a, b = spark_rows(df, cols), duck_rows(con, sql, cols)
     if not ordered:
         a, b = sorted(a, key=_key), sorted(b, key=_key)
-    if a == b:
+    if len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b)):
         return True, f"{len(a)} rows agree"
     only_a = [r for r in a if r not in b][:5]
     only_b = [r for r in b if r not in a][:5]
