@@ -85,3 +85,30 @@ def feature_batch_check(features: DataFrame, items: DataFrame, shops: DataFrame)
     return out.select("month", "n_rows", "n_null_item", "n_unknown_item", "n_unknown_shop",
                       F.coalesce("n_repeated", F.lit(0)).cast("bigint").alias("n_repeated"),
                       (bad > 0).alias("rejected"))
+
+
+def status_variants(problems: DataFrame) -> DataFrame:
+    """Problem statuses equal up to case or surrounding white space, with row counts.
+
+    The report's status filter matches exactly, so each spelling is its own
+    menu entry; this lists the spellings that a cleaning step would merge.
+    """
+    from shelfcast.operators.catalog import normal_category_name
+    named = problems.where(F.col("status").isNotNull()).withColumn(
+        "normal_status", normal_category_name("status"))
+    spellings = named.groupBy("normal_status", "status").agg(F.count(F.lit(1)).alias("n"))
+    grouped = spellings.groupBy("normal_status").agg(
+        F.count(F.lit(1)).alias("n_spellings"),
+        F.array_sort(F.collect_list("status")).alias("spellings"),
+        F.sum("n").alias("n_rows"))
+    return grouped.where(F.col("n_spellings") >= 2)
+
+
+def stale_errors(forecasts: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Stored rows whose abs_error no longer equals |predicted - actual|, with the right value."""
+    expected = F.abs(F.col("predicted") - F.col("actual"))
+    rows = forecasts.where(F.col("actual").isNotNull() & F.col("abs_error").isNotNull()
+                           & (F.abs(F.col("abs_error") - expected) > F.lit(tolerance)))
+    return rows.select("id", "item_id", "shop_id", "month", "predicted", "actual",
+                       F.col("abs_error").alias("stored_error"),
+                       expected.alias("expected_error"))

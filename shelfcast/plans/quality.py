@@ -147,3 +147,22 @@ SELECT p.month, p.n_rows, p.n_null_item, p.n_unknown_item, p.n_unknown_shop,
        p.n_null_item + p.n_unknown_item + p.n_unknown_shop > 0 AS rejected
 FROM per_month p LEFT JOIN copies c USING (month)
 """)
+
+
+def status_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Problem statuses that differ only by case or surrounding spaces."""
+    return qa.status_variants(Tables(spark, folder).problem_log())
+
+
+def stale_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored forecast rows whose absolute error is stale, for repair."""
+    return qa.stale_errors(Tables(spark, folder).forecasts())
+
+
+STALE_ERRORS_SQL = """
+SELECT id, item_id, shop_id, month, predicted, actual, abs_error AS stored_error,
+       abs(predicted - actual) AS expected_error
+FROM forecasts
+WHERE actual IS NOT NULL AND abs_error IS NOT NULL
+  AND abs(abs_error - abs(predicted - actual)) > 1e-6
+"""

@@ -166,15 +166,16 @@ class TableStore:
             self.append(name, staged)
         return n
 
-    def replace_month(self, batch: DataFrame, month: dt.date) -> int:
+    def replace_month(self, batch: DataFrame, month: dt.date, deleted: int | None = None) -> int:
         """Replace the stored forecasts of exactly ``month`` with ``batch``.
 
         ``batch`` should already be staged and validated. The old partition is
-        counted (the deleted rows) and overwritten by a static partition
-        write; an empty batch leaves the month empty. Returns rows deleted.
+        overwritten by a static partition write; an empty batch leaves the
+        month empty. Returns the rows deleted (counted here unless given).
         """
-        table = self.read("forecasts")
-        deleted = table.where(F.col("month") == F.lit(month)).count()
+        if deleted is None:
+            table = self.read("forecasts")
+            deleted = table.where(F.col("month") == F.lit(month)).count()
         part = f"{self.path('forecasts')}/{month_partition(month)}"
         rows = self.conform("forecasts", batch).drop("month")
         rows.write.mode("overwrite").parquet(part)

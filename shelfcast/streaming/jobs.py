@@ -85,14 +85,12 @@ def late_actuals_into(store: TableStore, t: Tables, max_files_per_trigger=None)
     """Stream target rows; keep the effective target per key; refresh affected months.
 
     The live forecasts of a touched month are recomputed from the stored
-    snapshot and the effective-target state, so a restatement (even to a
-    missing value) gives exactly what one batch merge of all rows gives.
+    snapshot (the input forecasts table, which is never written) and the
+    effective-target state, so a restatement (even to a missing value) gives
+    exactly what one batch merge of all rows gives.
     """
-    base = TableStore(store.spark, f"{store.root}/snapshot")
-    base.create_tables(["forecasts"])
     store.create_tables(["forecasts", "target_state"])
     if not store.done("seed_forecasts"):
-        base.seed("forecasts", t.forecasts())
         store.seed("forecasts", t.forecasts())
         store.mark_done("seed_forecasts")
 
@@ -109,7 +107,7 @@ def late_actuals_into(store: TableStore, t: Tables, max_files_per_trigger=None)
         state = both.groupBy(*KEY).agg(F.max("_l").alias("_l")).select(
             *KEY, F.col("_l.loaded_at").alias("loaded_at"), F.col("_l.units").alias("units"))
         store.overwrite_partitions("target_state", store.stage("target_state", state))
-        snapshot = base.read("forecasts").where(F.col("month").isin(months))
+        snapshot = t.forecasts().where(F.col("month").isin(months))
         units = store.read("target_state").where(F.col("month").isin(months)).select(*KEY, "units")
         merged = tg.merge_actuals(snapshot, units).drop("changed")
         staged = store.stage("forecasts", merged)

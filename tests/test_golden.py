@@ -219,3 +219,21 @@ def test_forecast_month_change_needs_the_calendar_month_before(spark):
            for r in ev.forecast_month_change(fc, items).collect()}
     assert got == {D(2025, 1, 1): (2.0, None, None), D(2025, 3, 1): (5.0, None, None),
                    D(2025, 4, 1): (7.0, 5.0, 2.0)}
+
+
+def test_status_variants_group_spellings(spark):
+    problems = frame(spark, "problem_log", [
+        (1, 1, 1, None, "pendiente", T(2025, 1, 1)), (2, 1, 2, None, "Pendiente ", T(2025, 1, 1)),
+        (3, 1, 3, None, "pendiente", T(2025, 1, 1)), (4, 1, 4, None, "resuelto", T(2025, 1, 1)),
+        (5, 1, 5, None, None, T(2025, 1, 1))])
+    got = [(r.normal_status, r.n_spellings, r.spellings, r.n_rows)
+           for r in qa.status_variants(problems).collect()]
+    assert got == [("pendiente", 2, ["Pendiente ", "pendiente"], 3)]
+
+
+def test_stale_errors_lists_only_wrong_stored_errors(spark):
+    fc = frame(spark, "forecasts", [forecast(1, 1, 1, D(2025, 1, 1), 3.0, 1.0, 2.0),
+                                    forecast(2, 1, 1, D(2025, 1, 1), 3.0, 1.0, 5.0),
+                                    forecast(3, 1, 1, D(2025, 1, 1), 3.0, None, 5.0)])
+    got = [(r.id, r.stored_error, r.expected_error) for r in qa.stale_errors(fc).collect()]
+    assert got == [(2, 5.0, 2.0)]
