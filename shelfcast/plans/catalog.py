@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.columns import derive_city
+from shelfcast.functions.columns import derive_city, text_within
 from shelfcast.operators import catalog as cat
 from shelfcast.plans.common import LOADED_ITEMS_CTE, LOADED_SHOPS_CTE, with_ctes
 from shelfcast.plans.storage import TableStore
@@ -13,13 +13,20 @@ from shelfcast.session import new_work_dir
 from shelfcast.sources.tables import FILE_COL, ROW_COL, Tables
 
 
+def _feed_counts(feed: DataFrame, name_col: str, max_len: int) -> tuple[int, int]:
+    """Rows read and rows with an invalid name, in one pass over the feed."""
+    row = feed.agg(F.count(F.lit(1)).alias("n"),
+                   F.count(F.when(~text_within(name_col, max_len), F.lit(1))).alias("bad")).first()
+    return row.n, row.bad
+
+
 def load_shops_into(store: TableStore, shop_feed: DataFrame) -> dict:
     """Insert unseen shops from a positioned raw feed; report read, rejected, inserted."""
     valid = cat.valid_shop_rows(shop_feed).select(
         "shop_id", "shop_name", derive_city("shop_name").alias("city"), FILE_COL, ROW_COL)
-    rejected = cat.rejected_shop_rows(shop_feed)
-    n_read = shop_feed.count()
-    n_rejected = store.write_rejected("shops", rejected, "invalid_name")
+    n_read, n_rejected = _feed_counts(shop_feed, "shop_name", cat.SHOP_NAME_MAX)
+    if n_rejected:
+        store.write_rejected("shops", cat.rejected_shop_rows(shop_feed), "invalid_name")
     inserted = store.insert_if_absent("shops", valid, ["shop_id"],
                                       order_by=[FILE_COL, ROW_COL])
     return {"table_name": "shops", "rows_read": n_read, "rows_rejected": n_rejected,
@@ -33,9 +40,9 @@ def load_items_into(store: TableStore, item_feed: DataFrame, categories: DataFra
              .select("item_id", "item_name", F.col("item_category_id").alias("category_id"),
                      FILE_COL, ROW_COL)
              .join(names, "category_id", "left"))
-    rejected = cat.rejected_item_rows(item_feed)
-    n_read = item_feed.count()
-    n_rejected = store.write_rejected("items", rejected, "invalid_name")
+    n_read, n_rejected = _feed_counts(item_feed, "item_name", cat.ITEM_NAME_MAX)
+    if n_rejected:
+        store.write_rejected("items", cat.rejected_item_rows(item_feed), "invalid_name")
     inserted = store.insert_if_absent("items", valid, ["item_id"],
                                       order_by=[FILE_COL, ROW_COL])
     return {"table_name": "items", "rows_read": n_read, "rows_rejected": n_rejected,

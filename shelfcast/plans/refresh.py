@@ -28,6 +28,7 @@ from shelfcast.session import new_work_dir
 from shelfcast.sources.tables import Tables
 
 REPORTED_TABLES = ["shops", "items", "forecasts", "feedback", "problems"]
+REFRESH_TABLES = REPORTED_TABLES + ["quarantine"]
 STEPS = ["catalogues", "snapshots", "backfill", "late_actuals", "feedback"]
 
 
@@ -39,7 +40,7 @@ def run_refresh(store: TableStore, t: Tables, model_version: str = DEFAULT_MODEL
         if store.done("refresh", step):
             continue
         if step == "catalogues":
-            store.create_tables()
+            store.create_tables(REFRESH_TABLES)
             load_shops_into(store, t.shop_feed())
             load_items_into(store, t.item_feed(), t.item_categories())
         elif step == "snapshots":

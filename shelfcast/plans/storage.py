@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.schemas import PARTITION_COLUMNS, STORED_TABLES
@@ -40,6 +40,10 @@ class FileSystem:
         p, fs = self._fs(path)
         return bool(fs.exists(p))
 
+    def mkdirs(self, path: str) -> None:
+        p, fs = self._fs(path)
+        fs.mkdirs(p)
+
     def is_dir(self, path: str) -> bool:
         p, fs = self._fs(path)
         return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
@@ -96,16 +100,16 @@ class TableStore:
         return self.fs.exists(self.path(name))
 
     def create_tables(self, names: list[str] | None = None) -> list[str]:
-        """Create missing tables empty, with their schema; a rerun changes nothing."""
+        """Create missing tables empty; a rerun changes nothing.
+
+        A table is a folder of Parquet files read with its fixed schema, so an
+        empty folder is an empty table and creating one needs no Spark job.
+        """
         created = []
         for name in names or list(STORED_TABLES):
             if self.exists(name):
                 continue
-            empty = self.spark.createDataFrame([], STORED_TABLES[name])
-            writer = empty.write.mode("errorifexists")
-            if name in PARTITION_COLUMNS:
-                writer = writer.partitionBy(PARTITION_COLUMNS[name])
-            writer.parquet(self.path(name))
+            self.fs.mkdirs(self.path(name))
             created.append(name)
         return created
 
@@ -149,7 +153,10 @@ class TableStore:
         """Append rows whose key is not stored; first row per key (by ``order_by``) wins.
 
         When the table has an ``id`` column, new rows get ids above the
-        stored maximum, rising in ``id_order``. Returns the rows inserted.
+        stored maximum, rising in ``id_order``. The anti-join reads the
+        table's files as listed before the write starts, so the rows being
+        appended are never read back by the same job; the inserted count is
+        observed during the write. Returns the rows inserted.
         """
         batch = incoming
         if order_by is not None:
@@ -160,11 +167,9 @@ class TableStore:
         new_rows = batch.join(stored_keys, keys, "left_anti")
         if "id" in STORED_TABLES[name].names:
             new_rows = assign_ids(new_rows, self.next_id(name), id_order or keys)
-        staged = self.stage(name, new_rows)
-        n = staged.count()
-        if n:
-            self.append(name, staged)
-        return n
+        observation = Observation(f"insert_{name}_{uuid.uuid4().hex[:8]}")
+        self.append(name, new_rows.observe(observation, F.count(F.lit(1)).alias("n")))
+        return int(observation.get.get("n", 0))
 
     def replace_month(self, batch: DataFrame, month: dt.date, deleted: int | None = None) -> int:
         """Replace the stored forecasts of exactly ``month`` with ``batch``.
@@ -187,12 +192,11 @@ class TableStore:
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION_COLUMNS[name]).parquet(self.path(name)))
 
-    def write_rejected(self, name: str, rows: DataFrame, reason) -> int:
-        """Keep rejected input rows with their reason under ``rejected/<name>/``; return count."""
+    def write_rejected(self, name: str, rows: DataFrame, reason) -> None:
+        """Keep rejected input rows with their reason under ``rejected/<name>/``."""
         reason_col = F.lit(reason) if isinstance(reason, str) else reason
         path = f"{self.root}/rejected/{name}/{uuid.uuid4().hex[:12]}"
         rows.withColumn("reject_reason", reason_col).write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path).count()
 
     def seed(self, name: str, df: DataFrame) -> None:
         """Replace the whole table with ``df`` (used to start from a stored snapshot)."""
