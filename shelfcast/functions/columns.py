@@ -102,3 +102,12 @@ def format_error(x, decimals: int = 2) -> Column:
 def format_count(x) -> Column:
     """Display form of a count with thousands separators."""
     return F.format_number(_col(x), 0)
+
+
+def coerce_types(df, schema):
+    """Cast ``df`` to ``schema`` by name (ids truncate to integers, measures to double).
+
+    Under ANSI mode a value that cannot be cast (text in a number column,
+    NaN into an integer) fails the job rather than turning silently NULL.
+    """
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

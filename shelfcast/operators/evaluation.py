@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from shelfcast.functions.columns import abs_error, is_evaluated
 
 
-def evaluated(forecasts: DataFrame) -> DataFrame:
+def filter_evaluated(forecasts: DataFrame) -> DataFrame:
     """Forecasts that have a usable actual (non-null, not NaN)."""
     return forecasts.where(is_evaluated("actual"))
 
 
-def with_items(forecasts: DataFrame, items: DataFrame) -> DataFrame:
+def join_items(forecasts: DataFrame, items: DataFrame) -> DataFrame:
     """Inner join adding item name and category; the item key comes from the fact."""
     return forecasts.join(items.select("item_id", "item_name", "category_name"), "item_id")
 
@@ -38,7 +38,7 @@ def error_aggs(with_row_error: bool = True) -> list:
 
 def category_metrics(forecasts: DataFrame, items: DataFrame) -> DataFrame:
     """Per category name (NULL one group): evaluated rows and their errors, worst first."""
-    rows = with_items(evaluated(forecasts), items)
+    rows = join_items(filter_evaluated(forecasts), items)
     return (rows.groupBy("category_name").agg(*error_aggs())
             .orderBy(F.desc_nulls_last("avg_row_error"), F.asc_nulls_last("category_name")))
 
@@ -59,13 +59,13 @@ def global_rmse(forecasts: DataFrame) -> DataFrame:
 
 def shop_metrics(forecasts: DataFrame, shops: DataFrame) -> DataFrame:
     """Per shop: evaluated rows, mean stored error, MAE and RMSE."""
-    rows = evaluated(forecasts).join(shops.select("shop_id", "shop_name"), "shop_id")
+    rows = filter_evaluated(forecasts).join(shops.select("shop_id", "shop_name"), "shop_id")
     return rows.groupBy("shop_id", "shop_name").agg(*error_aggs())
 
 
 def category_month_metrics(forecasts: DataFrame, items: DataFrame) -> DataFrame:
     """Per (category, month): rows, MAE, RMSE and the predicted and actual totals."""
-    rows = with_items(evaluated(forecasts), items)
+    rows = join_items(filter_evaluated(forecasts), items)
     return rows.groupBy("category_name", "month").agg(
         *error_aggs(with_row_error=False),
         F.sum("predicted").alias("total_predicted"), F.sum("actual").alias("total_actual"))
@@ -96,7 +96,7 @@ def model_version_comparison(forecasts: DataFrame) -> DataFrame:
 
 def forecast_bias(forecasts: DataFrame, items: DataFrame) -> DataFrame:
     """Per category: mean signed error and the shares of over- and under-forecasts."""
-    rows = with_items(evaluated(forecasts), items)
+    rows = join_items(filter_evaluated(forecasts), items)
     return rows.groupBy("category_name").agg(
         F.count(F.lit(1)).alias("n_forecasts"),
         F.avg(_diff()).alias("bias"),
@@ -106,7 +106,7 @@ def forecast_bias(forecasts: DataFrame, items: DataFrame) -> DataFrame:
 
 def scatter_extent(forecasts: DataFrame, items: DataFrame) -> DataFrame:
     """Largest predicted or actual value over all evaluated forecasts of loaded items."""
-    rows = evaluated(forecasts).join(items.select("item_id"), "item_id")
+    rows = filter_evaluated(forecasts).join(items.select("item_id"), "item_id")
     return rows.agg(F.greatest(F.max("predicted"), F.max("actual")).alias("max_value"))
 
 
@@ -129,7 +129,7 @@ def approx_error_quantiles(forecasts: DataFrame, items: DataFrame,
     ``percentile_approx`` keeps a bounded sketch per group (rank error about
     1/accuracy), merged map-side like any other aggregate.
     """
-    rows = with_items(evaluated(forecasts), items).withColumn("error", abs_error())
+    rows = join_items(filter_evaluated(forecasts), items).withColumn("error", abs_error())
     q = F.percentile_approx("error", [0.5, 0.9], accuracy)
     return rows.groupBy("category_name").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "category_name", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
@@ -141,7 +141,7 @@ def naive_baseline_comparison(forecasts: DataFrame, items: DataFrame) -> DataFra
     The naive value of a row is the mean actual of the same item and shop one
     calendar month earlier (same day of month); rows without one are left out.
     """
-    rows = with_items(evaluated(forecasts), items)
+    rows = join_items(filter_evaluated(forecasts), items)
     previous = (rows.groupBy("item_id", "shop_id", "month")
                 .agg(F.avg("actual").alias("naive"))
                 .withColumnRenamed("month", "prev_month"))

@@ -94,7 +94,7 @@ def recent_feedback(accepted: DataFrame, items: DataFrame, shops: DataFrame,
     """The ``n`` newest accepted comments with item and shop names."""
     rows = (accepted.join(items.select("item_id", "item_name"), "item_id")
             .join(shops.select("shop_id", "shop_name"), "shop_id"))
-    return (rows.orderBy(F.desc("received_at"), F.desc("post_id")).limit(n)
+    return (rows.orderBy(F.desc_nulls_first("received_at"), F.desc("post_id")).limit(n)
             .select("item_name", "shop_name", "author", "comment",
                     F.col("received_at").alias("created_at")))
 
@@ -114,6 +114,11 @@ def named_problems(problems: DataFrame, items: DataFrame, shops: DataFrame) -> D
             .join(shops.select("shop_id", "shop_name"), "shop_id"))
 
 
+def filter_status(df: DataFrame, status: str | None = None) -> DataFrame:
+    """Optional exact status test; NULL never matches."""
+    return df if status is None else df.where(F.col("status") == F.lit(status))
+
+
 def problem_report(problems: DataFrame, items: DataFrame, shops: DataFrame,
                    forecasts: DataFrame, status: str | None = None) -> DataFrame:
     """Problems with every matching forecast's stored error (any month).
@@ -122,9 +127,7 @@ def problem_report(problems: DataFrame, items: DataFrame, shops: DataFrame,
     three gives three. Newest report first. The status filter is exact and
     never matches NULL.
     """
-    named = named_problems(problems, items, shops)
-    if status is not None:
-        named = named.where(F.col("status") == F.lit(status))
+    named = filter_status(named_problems(problems, items, shops), status)
     errors = forecasts.select("item_id", "shop_id", F.col("id").alias("forecast_id"),
                               "abs_error")
     rows = left_join_fanout(named, errors, ["item_id", "shop_id"])

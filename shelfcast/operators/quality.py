@@ -112,3 +112,41 @@ def stale_errors(forecasts: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     return rows.select("id", "item_id", "shop_id", "month", "predicted", "actual",
                        F.col("abs_error").alias("stored_error"),
                        expected.alias("expected_error"))
+
+
+def check_constraints(df: DataFrame, key: str, not_null: list[str] | None = None,
+                      max_length: dict[str, int] | None = None,
+                      unique: list[list[str]] | None = None,
+                      parents: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Rows of ``df`` breaking declared table rules: ``key, rule, column``.
+
+    Parquet tables enforce none of NOT NULL, length, key or foreign-key
+    rules, so this runs before a write. ``unique`` lists column sets that
+    must not repeat (primary keys and unique pairs; counted with a grouped
+    aggregate); ``parents`` maps a column to the parent table holding its
+    valid values (a left join on the parent's distinct keys).
+    """
+    checks = []
+    for column in not_null or []:
+        checks.append(df.where(F.col(column).isNull()).select(
+            key, F.lit("not_null").alias("rule"), F.lit(column).alias("column")))
+    for column, limit in (max_length or {}).items():
+        checks.append(df.where(F.char_length(column) > limit).select(
+            key, F.lit("too_long").alias("rule"), F.lit(column).alias("column")))
+    for columns in unique or []:
+        repeated = (df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+                    .where(F.col("_n") > 1).drop("_n"))
+        checks.append(df.join(repeated, columns, "left_semi").select(
+            key, F.lit("unique").alias("rule"), F.lit(",".join(columns)).alias("column")))
+    for column, parent in (parents or {}).items():
+        known = parent.select(F.col(column)).distinct().withColumn("_ok", F.lit(True))
+        orphan = df.where(F.col(column).isNotNull()).join(known, column, "left").where(
+            F.col("_ok").isNull())
+        checks.append(orphan.select(key, F.lit("foreign_key").alias("rule"),
+                                    F.lit(column).alias("column")))
+    if not checks:
+        return df.sparkSession.createDataFrame([], f"{key} bigint, rule string, column string")
+    out = checks[0]
+    for part in checks[1:]:
+        out = out.unionByName(part)
+    return out

@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.columns import abs_error, export_file_name, is_evaluated
+from shelfcast.functions.columns import abs_error, export_file_name
+from shelfcast.operators.evaluation import filter_evaluated
 
 EXPLORER_LIMIT = 500
 PREVIEW_ROWS = 50
@@ -21,12 +22,51 @@ MONTH_MENU_SIZE = 12
 WORST_LIMIT = 100
 
 
-def star_join(fact: DataFrame, items: DataFrame, shops: DataFrame) -> DataFrame:
+def join_items_shops(fact: DataFrame, items: DataFrame, shops: DataFrame) -> DataFrame:
     """Inner joins adding item name, category and shop name; keys come from the fact."""
     return (fact.join(items.select("item_id", "item_name", "category_name"), "item_id")
             .join(shops.select("shop_id", "shop_name"), "shop_id"))
 
 
+def project_columns(df: DataFrame, mapping: dict[str, str] | list[str]) -> DataFrame:
+    """Select and rename in one step: ``{source: output}`` or a list of names to keep."""
+    if isinstance(mapping, dict):
+        return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
+    return df.select(*mapping)
+
+
+def filter_shop_category(df: DataFrame, shop_id: int | None = None,
+                         category: str | None = None) -> DataFrame:
+    """AND of the given equality tests; an omitted argument means "all".
+
+    ``shop_id`` 0 is a real shop, so arguments are tested with ``is None``.
+    The category test never matches NULL.
+    """
+    if shop_id is not None:
+        df = df.where(F.col("shop_id") == F.lit(shop_id))
+    if category is not None:
+        df = df.where(F.col("category_name") == F.lit(category))
+    return df
+
+
+def filter_month_category(df: DataFrame, month: dt.date, category: str | None = None
+                          ) -> DataFrame:
+    """Exact month match (prunes month partitions) and an optional exact category."""
+    return filter_shop_category(df.where(F.col("month") == F.lit(month)), None, category)
+
+
+def top_k_recent(df: DataFrame, column: str, n: int, ties: list[str]) -> DataFrame:
+    """Newest ``n`` rows by ``column`` (NULL first, as newest-first menus show them),
+    ties broken by ``ties`` ascending; planned as a per-partition top-k."""
+    order = [F.desc_nulls_first(column)] + [F.asc(c) for c in ties]
+    return df.orderBy(*order).limit(n)
+
+
+def sort_rows(df: DataFrame, keys: list) -> DataFrame:
+    """Full sort with NULL order stated per key (``asc_nulls_last`` and so on)."""
+    return df.orderBy(*keys)
+
+
 def explorer_order() -> list:
     return [F.desc("month"), F.asc("item_id"), F.asc("shop_id"), F.asc("id")]
 
@@ -40,13 +80,9 @@ def explorer_rows(forecasts: DataFrame, items: DataFrame, shops: DataFrame,
     category matches exactly and never matches NULL. The limit runs as a
     per-partition top-k (``TakeOrderedAndProject``), not a full sort.
     """
-    fact = forecasts
-    if shop_id is not None:
-        fact = fact.where(F.col("shop_id") == F.lit(shop_id))
-    rows = star_join(fact, items, shops)
-    if category is not None:
-        rows = rows.where(F.col("category_name") == F.lit(category))
-    rows = rows.orderBy(*explorer_order())
+    fact = filter_shop_category(forecasts, shop_id)
+    rows = filter_shop_category(join_items_shops(fact, items, shops), None, category)
+    rows = sort_rows(rows, explorer_order())
     return rows.limit(limit) if limit is not None else rows
 
 
@@ -73,7 +109,7 @@ def forecast_series(page: DataFrame) -> DataFrame:
 def approx_forecast_kpis(forecasts: DataFrame, items: DataFrame, shops: DataFrame,
                          rsd: float = 0.01) -> DataFrame:
     """Explorer figures over every stored forecast, with HyperLogLog distinct counts."""
-    rows = star_join(forecasts, items, shops)
+    rows = join_items_shops(forecasts, items, shops)
     return rows.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.approx_count_distinct("item_name", rsd).alias("n_item_names"),
@@ -93,16 +129,13 @@ def finance_rows(forecasts: DataFrame, items: DataFrame, shops: DataFrame,
                  month: dt.date, category: str | None = None) -> DataFrame:
     """One month's forecasts with names, unaggregated; month filter prunes partitions."""
     fact = forecasts.where(F.col("month") == F.lit(month))
-    rows = star_join(fact, items, shops)
-    if category is not None:
-        rows = rows.where(F.col("category_name") == F.lit(category))
-    return rows
+    return filter_month_category(join_items_shops(fact, items, shops), month, category)
 
 
 def finance_report(forecasts: DataFrame, items: DataFrame, shops: DataFrame,
                    month: dt.date, category: str | None = None) -> DataFrame:
     """The finance export: sorted by category (NULL last), item name, ids."""
-    rows = finance_rows(forecasts, items, shops, month, category).orderBy(*finance_order())
+    rows = sort_rows(finance_rows(forecasts, items, shops, month, category), finance_order())
     return rows.select("item_id", "item_name", "category_name", "shop_name", "month",
                        F.col("predicted").alias("forecast_units"),
                        F.col("abs_error").alias("estimated_error"))
@@ -127,7 +160,12 @@ def finance_category_totals(forecasts: DataFrame, items: DataFrame, shops: DataF
 
 def latest_months(forecasts: DataFrame, n: int = MONTH_MENU_SIZE) -> DataFrame:
     """The ``n`` newest distinct month values (exact dates)."""
-    return forecasts.select("month").distinct().orderBy(F.desc("month")).limit(n)
+    return top_k_recent(forecasts.select("month").distinct(), "month", n, [])
+
+
+def row_count(df: DataFrame) -> int:
+    """Rows in ``df`` (an action); use ``isEmpty`` when only emptiness matters."""
+    return df.count()
 
 
 def export_file_names(months: list, items: DataFrame) -> DataFrame:
@@ -149,7 +187,7 @@ def export_file_names(months: list, items: DataFrame) -> DataFrame:
 def worst_forecasts(forecasts: DataFrame, items: DataFrame, shops: DataFrame,
                     n: int = WORST_LIMIT) -> DataFrame:
     """The ``n`` evaluated forecasts with the largest computed absolute error."""
-    rows = star_join(forecasts.where(is_evaluated("actual")), items, shops)
+    rows = join_items_shops(filter_evaluated(forecasts), items, shops)
     rows = rows.withColumn("error", abs_error())
     return (rows.orderBy(F.desc("error"), F.asc("id")).limit(n)
             .select("id", "item_name", "shop_name", "month", "predicted", "actual", "error"))

@@ -21,8 +21,13 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.columns import DEFAULT_MODEL_VERSION, PENDING_STATUS, coerce_types
 from shelfcast.schemas import PARTITION_COLUMNS, STORED_TABLES
 
+# Values a stored table fills in when an appended row omits the column.
+COLUMN_DEFAULTS = {"model_version": DEFAULT_MODEL_VERSION, "status": PENDING_STATUS}
+TIME_COLUMNS = ("created_at", "reported_at")
+
 
 class FileSystem:
     """Small helper over the Hadoop FileSystem of a path (exists, markers, delete)."""
@@ -118,8 +123,7 @@ class TableStore:
         return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
 
     def conform(self, name: str, df: DataFrame) -> DataFrame:
-        schema = STORED_TABLES[name]
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        return coerce_types(df, STORED_TABLES[name])
 
     def stage(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` (in the table's schema) to a fresh staging folder and read it back.
@@ -144,6 +148,31 @@ class TableStore:
             writer = writer.partitionBy(PARTITION_COLUMNS[name])
         writer.parquet(self.path(name))
 
+    def append_rows(self, name: str, df: DataFrame, now=None, id_order: list | None = None
+                    ) -> None:
+        """Append rows, filling omitted columns as the table's defaults do.
+
+        Missing ``id`` gets rising ids above the stored maximum, a missing
+        load or report time gets ``now`` (taken once on the driver), a
+        missing version ``v1.0`` and a missing status ``pendiente``.
+        """
+        import datetime as _dt
+        schema = STORED_TABLES[name]
+        now = now or _dt.datetime.now()
+        rows = df
+        for column in schema.names:
+            if column in rows.columns or column == "id":
+                continue
+            if column in TIME_COLUMNS:
+                rows = rows.withColumn(column, F.lit(now).cast("timestamp_ntz"))
+            elif column in COLUMN_DEFAULTS:
+                rows = rows.withColumn(column, F.lit(COLUMN_DEFAULTS[column]))
+            else:
+                rows = rows.withColumn(column, F.lit(None))
+        if "id" in schema.names and "id" not in df.columns:
+            rows = assign_ids(rows, self.next_id(name), id_order)
+        self.append(name, rows)
+
     def next_id(self, name: str) -> int:
         top = self.read(name).agg(F.max("id")).first()[0]
         return 0 if top is None else int(top) + 1

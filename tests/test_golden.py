@@ -237,3 +237,36 @@ def test_stale_errors_lists_only_wrong_stored_errors(spark):
                                     forecast(3, 1, 1, D(2025, 1, 1), 3.0, None, 5.0)])
     got = [(r.id, r.stored_error, r.expected_error) for r in qa.stale_errors(fc).collect()]
     assert got == [(2, 5.0, 2.0)]
+
+
+def test_check_constraints_rules(spark):
+    problems = frame(spark, "problem_log", [
+        (1, 1, 1, "ok", "pendiente", T(2025, 1, 1)), (2, 1, 1, "dup pair", "x" * 51, T(2025, 1, 1)),
+        (3, None, 2, None, None, T(2025, 1, 1)), (4, 5, 9, None, None, T(2025, 1, 1))])
+    shops = spark.createDataFrame([(1,), (2,)], "shop_id bigint")
+    got = sorted((r.id, r.rule, r.column) for r in qa.check_constraints(
+        problems, "id", not_null=["item_id"], max_length={"status": 50},
+        unique=[["item_id", "shop_id"]], parents={"shop_id": shops}).collect())
+    assert got == [(1, "unique", "item_id,shop_id"), (2, "too_long", "status"),
+                   (2, "unique", "item_id,shop_id"), (3, "not_null", "item_id"),
+                   (4, "foreign_key", "shop_id")]
+
+
+def test_append_rows_fills_defaults(spark, scratch):
+    from shelfcast.plans.storage import TableStore
+    store = TableStore(spark, scratch)
+    store.create_tables(["problems"])
+    store.append_rows("problems", spark.createDataFrame([(3, 4, "r")], "item_id bigint, shop_id bigint, reason string"),
+                      now=T(2025, 5, 1))
+    store.append_rows("problems", spark.createDataFrame([(5, 6, "s")], "item_id bigint, shop_id bigint, reason string"),
+                      now=T(2025, 5, 2))
+    got = sorted((r.id, r.item_id, r.status, r.reported_at) for r in store.read("problems").collect())
+    assert got[0][1:] == (3, "pendiente", T(2025, 5, 1)) and got[1][1:] == (5, "pendiente", T(2025, 5, 2))
+    assert got[0][0] < got[1][0]
+
+
+def test_select_target_skips_ids(spark):
+    from shelfcast.operators import scoring as sc
+    df = spark.createDataFrame([(1, "a", 2.0, 3)], "item_id bigint, label string, units double, n int")
+    assert sc.select_target(df) == "units" and sc.select_target(df, "n") == "n"
+    assert sc.split_ids_features(frame(spark, "feature_rows", []))[1][:2] == ["date_block_num", "item_price"]
