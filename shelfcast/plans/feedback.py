@@ -71,6 +71,7 @@ def submit_feedback(spark: SparkSession, folder: str, store_root: str | None = N
         "verdicts", fb.with_verdict(fb.submissions(t.feedback_posts()), t.items(), t.shops()))
     quarantine_rejected(store, judged)
     append_feedback(store, judged.where("accepted").select(*fb.POST_COLUMNS))
+    store.release_staging()
     return store.read("feedback").drop("post_id")
 
 
@@ -92,6 +93,7 @@ def flag_problems(spark: SparkSession, folder: str, store_root: str | None = Non
     store.create_tables(["problems"])
     seed_problems(store, t.problem_log())
     open_problems(store, store.stage_frame("accepted", _accepted(t)))
+    store.release_staging()
     return store.read("problems")
 
 
@@ -133,6 +135,7 @@ def process_feedback_form(spark: SparkSession, folder: str,
     counts = judged.agg(F.count(F.lit(1)).alias("submissions"),
                         F.count(F.when(F.col("accepted"), F.lit(1))).alias("accepted")).first()
     rows_read = posts.count()
+    store.release_staging()
     schema = ("rows_read bigint, submissions bigint, accepted bigint, rejected bigint, "
               "problems_opened bigint")
     return spark.createDataFrame(

@@ -58,6 +58,7 @@ def run_refresh(store: TableStore, t: Tables, model_version: str = DEFAULT_MODEL
             quarantine_rejected(store, judged)
             append_feedback(store, accepted)
             open_problems(store, accepted)
+        store.release_staging()
         store.mark_done("refresh", step)
         ran.append(step)
         if step == stop_after:

@@ -94,12 +94,25 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fs = FileSystem(spark)
+        self._staged: list[str] = []
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def staging_path(self, name: str) -> str:
-        return f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+        self._staged.append(path)
+        return path
+
+    def release_staging(self) -> None:
+        """Delete the staging folders this store object created in this run.
+
+        Call it once the live tables hold what was staged and no returned
+        DataFrame still reads a staged copy.
+        """
+        for path in self._staged:
+            self.fs.delete_own(path)
+        self._staged = []
 
     def exists(self, name: str) -> bool:
         return self.fs.exists(self.path(name))

@@ -41,6 +41,7 @@ def feedback_ingest_into(store: TableStore, t: Tables, max_files_per_trigger=Non
             "verdicts", fb.with_verdict(fb.submissions(batch), items, shops))
         quarantine_rejected(store, judged)
         append_feedback(store, judged.where("accepted").select(*fb.POST_COLUMNS))
+        store.release_staging()
 
     posts = stream_table(store.spark, t.folder, "feedback_posts", max_files_per_trigger)
     run_to_end(posts.writeStream.foreachBatch(each_batch),
@@ -67,6 +68,7 @@ def problem_flags_into(store: TableStore, t: Tables, max_files_per_trigger=None)
         judged = store.stage_frame(
             "verdicts", fb.with_verdict(fb.submissions(batch), items, shops))
         open_problems(store, judged.where("accepted").select(*fb.POST_COLUMNS))
+        store.release_staging()
 
     posts = stream_table(store.spark, t.folder, "feedback_posts", max_files_per_trigger)
     run_to_end(posts.writeStream.foreachBatch(each_batch),
@@ -113,6 +115,7 @@ def late_actuals_into(store: TableStore, t: Tables, max_files_per_trigger=None)
         staged = store.stage("forecasts", merged)
         if not staged.isEmpty():
             store.overwrite_partitions("forecasts", staged)
+        store.release_staging()
 
     targets = stream_table(store.spark, t.folder, "target_rows", max_files_per_trigger)
     run_to_end(targets.writeStream.foreachBatch(each_batch),
@@ -164,6 +167,7 @@ def daily_feedback_counts_into(store: TableStore, t: Tables, max_files_per_trigg
         store.insert_if_absent("post_verdicts", staged, ["post_id"])
         days = [r.day for r in staged.select("day").distinct().collect()]
         if not days:
+            store.release_staging()
             return
         recount = (store.read("post_verdicts").where(F.col("day").isin(days))
                    .groupBy("day").agg(
@@ -172,6 +176,7 @@ def daily_feedback_counts_into(store: TableStore, t: Tables, max_files_per_trigg
                        F.count(F.when(F.col("flagged"), F.lit(1))).alias("n_flagged")))
         kept = store.read("daily_feedback").where(~F.col("day").isin(days))
         store.seed("daily_feedback", store.stage("daily_feedback", kept.unionByName(recount)))
+        store.release_staging()
 
     posts = stream_table(store.spark, t.folder, "feedback_posts", max_files_per_trigger)
     run_to_end(posts.writeStream.foreachBatch(each_batch),
