@@ -38,6 +38,23 @@ def file_order() -> list:
     return [F.col(FILE_COL), F.col(ROW_COL)]
 
 
+# Broadcast limits for the loaded catalogues, in feed rows. A loaded
+# catalogue never has more rows than its feed, and a Parquet row count is read
+# from file footers, so the check costs no data pass. Valid item rows carry at
+# most 500 characters of name, shops 200, which bounds the broadcast bytes.
+ITEM_BROADCAST_MAX_ROWS = 200_000
+SHOP_BROADCAST_MAX_ROWS = 500_000
+
+
+def bounded_broadcast(dim: DataFrame, bound_rows: int, max_rows: int) -> DataFrame:
+    """Mark ``dim`` for broadcast when its proven row bound is within ``max_rows``.
+
+    Above the limit the join is left to Spark: a sort-merge join with AQE skew
+    splitting, or a runtime broadcast if AQE finds the side small after all.
+    """
+    return F.broadcast(dim) if bound_rows <= max_rows else dim
+
+
 class Tables:
     """Lazy access to the tables of one folder, with the loaded catalogues.
 
@@ -78,10 +95,21 @@ class Tables:
         return self.read("item_feed", positioned=True)
 
     # loaded catalogues
+    def _feed_rows(self, name: str) -> int:
+        if not hasattr(self, "_feed_counts"):
+            self._feed_counts = {}
+        if name not in self._feed_counts:
+            self._feed_counts[name] = self.read(name).count()
+        return self._feed_counts[name]
+
     def items(self) -> DataFrame:
+        """Loaded items, marked for broadcast when the feed proves them small."""
         from shelfcast.operators.catalog import loaded_items
-        return loaded_items(self.item_feed(), self.item_categories())
+        items = loaded_items(self.item_feed(), self.item_categories())
+        return bounded_broadcast(items, self._feed_rows("item_feed"), ITEM_BROADCAST_MAX_ROWS)
 
     def shops(self) -> DataFrame:
+        """Loaded shops, marked for broadcast when the feed proves them small."""
         from shelfcast.operators.catalog import loaded_shops
-        return loaded_shops(self.shop_feed())
+        shops = loaded_shops(self.shop_feed())
+        return bounded_broadcast(shops, self._feed_rows("shop_feed"), SHOP_BROADCAST_MAX_ROWS)

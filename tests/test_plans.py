@@ -50,3 +50,15 @@ def test_catalogue_first_row_is_a_partial_aggregate(spark, sf001):
 def test_approximate_counts_do_not_expand(spark, sf001):
     text = plan(reports.approx_forecast_kpis(spark, sf001))
     assert "Expand" not in text and "partial_approx_count_distinct" in text
+
+
+def test_small_catalogues_are_broadcast_and_the_fact_streams(spark, sf001):
+    text = plan(evaluation.category_metrics(spark, sf001))
+    assert "BroadcastHashJoin [item_id" in text and "BuildRight" in text
+
+
+def test_large_catalogue_is_not_forced_to_broadcast(spark, sf001, monkeypatch):
+    import shelfcast.sources.tables as tables
+    monkeypatch.setattr(tables, "ITEM_BROADCAST_MAX_ROWS", 10)
+    items = Tables(spark, sf001).items()
+    assert "ResolvedHint" not in items._jdf.queryExecution().analyzed().toString()
