@@ -41,7 +41,7 @@ TARGET_STATE = _s(("item_id", LongType()), ("shop_id", LongType()), ("month", Da
 
 # Verdict per post seen by the streaming daily counts (first delivery wins).
 POST_VERDICTS = _s(("post_id", LongType()), ("day", DateType()), ("accepted", BooleanType()),
-                   ("flagged", BooleanType()))
+                   ("flagged", BooleanType()), ("month", DateType()))
 
 DAILY_FEEDBACK = _s(("day", DateType()), ("n_submissions", LongType()),
                     ("n_accepted", LongType()), ("n_flagged", LongType()))
@@ -59,4 +59,4 @@ STORED_TABLES = {
 }
 
 # Tables written partitioned, and by which column.
-PARTITION_COLUMNS = {"forecasts": "month", "target_state": "month", "post_verdicts": "day"}
+PARTITION_COLUMNS = {"forecasts": "month", "target_state": "month", "post_verdicts": "month"}

@@ -151,7 +151,7 @@ def daily_feedback_counts_into(store: TableStore, t: Tables, max_files_per_trigg
     """Running counts per posted day; redeliveries count once, late posts on their own day.
 
     Each micro-batch keeps the first delivery of every new post (its verdict
-    is appended to a table partitioned by day, skipping posts already seen),
+    is appended to a table partitioned by month, skipping posts already seen),
     then recounts only the days that batch touched and rewrites their rows
     of the small per-day table. Lateness has no bound, so the seen-post
     table is the state; it is a plain table, not a streaming state store.
@@ -162,14 +162,18 @@ def daily_feedback_counts_into(store: TableStore, t: Tables, max_files_per_trigg
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         judged = fb.with_verdict(fb.submissions(batch), items, shops).select(
             "post_id", F.to_date("posted_at").alias("day"), "accepted",
-            (F.col("accepted") & F.col("flag_problem")).alias("flagged"))
+            (F.col("accepted") & F.col("flag_problem")).alias("flagged"),
+            F.trunc("posted_at", "month").alias("month"))
         staged = store.stage_frame("verdicts", judged)
         store.insert_if_absent("post_verdicts", staged, ["post_id"])
-        days = [r.day for r in staged.select("day").distinct().collect()]
-        if not days:
+        touched = staged.select("month", "day").distinct().collect()
+        if not touched:
             store.release_staging()
             return
-        recount = (store.read("post_verdicts").where(F.col("day").isin(days))
+        days = [r.day for r in touched]
+        months = sorted({r.month for r in touched})
+        recount = (store.read("post_verdicts").where(F.col("month").isin(months))
+                   .where(F.col("day").isin(days))
                    .groupBy("day").agg(
                        F.count(F.lit(1)).alias("n_submissions"),
                        F.count(F.when(F.col("accepted"), F.lit(1))).alias("n_accepted"),
