@@ -21,8 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.functions.columns import DEFAULT_MODEL_VERSION
 from shelfcast.operators import feedback as fb
 from shelfcast.plans.catalog import load_items_into, load_shops_into
-from shelfcast.plans.feedback import append_feedback, open_problems, quarantine_rejected
-from shelfcast.plans.publishing import backfill_into, merge_late_actuals_into
+from shelfcast.plans.common import (
+    ACCEPTED_CTE, EFFECTIVE_TARGETS_CTE, LOADED_ITEMS_CTE, LOADED_SHOPS_CTE, with_ctes,
+)
+from shelfcast.plans.feedback import (
+    NEW_PROBLEMS_CTE, append_feedback, open_problems, quarantine_rejected,
+)
+from shelfcast.plans.publishing import (
+    STAND_IN_SCORES_CTE, backfill_into, merge_late_actuals_into,
+)
 from shelfcast.plans.storage import TableStore
 from shelfcast.session import new_work_dir
 from shelfcast.sources.tables import Tables
@@ -77,3 +84,20 @@ def nightly_refresh(spark: SparkSession, folder: str, store_root: str | None = N
     store = TableStore(spark, store_root or new_work_dir(spark, "nightly_refresh"))
     run_refresh(store, Tables(spark, folder), model_version)
     return table_counts(store)
+
+
+NIGHTLY_REFRESH_SQL = with_ctes(LOADED_ITEMS_CTE, LOADED_SHOPS_CTE, EFFECTIVE_TARGETS_CTE,
+                                STAND_IN_SCORES_CTE, ACCEPTED_CTE, NEW_PROBLEMS_CTE, body="""
+, good_months AS (
+  SELECT DISTINCT month FROM feature_rows EXCEPT SELECT month FROM bad_months
+), published AS (
+  SELECT month FROM forecasts WHERE month NOT IN (SELECT month FROM good_months)
+  UNION ALL
+  SELECT month FROM batch WHERE month IN (SELECT month FROM good_months)
+)
+SELECT 'shops' AS table_name, (SELECT count(*) FROM loaded_shops) AS n_rows
+UNION ALL SELECT 'items', (SELECT count(*) FROM loaded_items)
+UNION ALL SELECT 'forecasts', (SELECT count(*) FROM published)
+UNION ALL SELECT 'feedback', (SELECT count(*) FROM accepted)
+UNION ALL SELECT 'problems', (SELECT count(*) FROM problem_log) + (SELECT count(*) FROM firsts)
+""")
