@@ -104,6 +104,11 @@ def format_count(x) -> Column:
     return F.format_number(_col(x), 0)
 
 
+def format_metric(x, decimals: int | None = 2) -> Column:
+    """Display form of a metric: errors with ``decimals`` places, counts (``None``) grouped."""
+    return format_count(x) if decimals is None else format_error(x, decimals)
+
+
 def coerce_types(df, schema):
     """Cast ``df`` to ``schema`` by name (ids truncate to integers, measures to double).
 

@@ -119,6 +119,17 @@ def filter_status(df: DataFrame, status: str | None = None) -> DataFrame:
     return df if status is None else df.where(F.col("status") == F.lit(status))
 
 
+def join_problem_errors(problems: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Problems left-joined to every forecast of their (item, shop), any month.
+
+    Adds ``forecast_id`` and ``abs_error``; a problem without forecasts keeps
+    one row with NULLs. Built skew-safe (inner join plus anti-join).
+    """
+    errors = forecasts.select("item_id", "shop_id", F.col("id").alias("forecast_id"),
+                              "abs_error")
+    return left_join_fanout(problems, errors, ["item_id", "shop_id"])
+
+
 def problem_report(problems: DataFrame, items: DataFrame, shops: DataFrame,
                    forecasts: DataFrame, status: str | None = None) -> DataFrame:
     """Problems with every matching forecast's stored error (any month).
@@ -128,9 +139,7 @@ def problem_report(problems: DataFrame, items: DataFrame, shops: DataFrame,
     never matches NULL.
     """
     named = filter_status(named_problems(problems, items, shops), status)
-    errors = forecasts.select("item_id", "shop_id", F.col("id").alias("forecast_id"),
-                              "abs_error")
-    rows = left_join_fanout(named, errors, ["item_id", "shop_id"])
+    rows = join_problem_errors(named, forecasts)
     return (rows.orderBy(F.desc("reported_at"), F.asc("id"), F.asc_nulls_first("forecast_id"))
             .select("id", "item_name", "shop_name", "category_name", "reason", "status",
                     "reported_at", "abs_error"))

@@ -48,7 +48,7 @@ def score_with_model_file(spark: SparkSession, folder: str,
     """Score every feature row with the serialized model shipped to the workers."""
     feats = Tables(spark, folder).feature_rows()
     loader = ship_model_file(spark, model_file)
-    return sc.score_with_loader(feats, loader, sc.feature_columns(feats)).select(
+    return sc.score_model(feats, loader, sc.feature_columns(feats)).select(
         "item_id", "shop_id", "month", "predicted")
 
 
