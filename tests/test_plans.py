@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from shelfcast.operators import reports as rp
 from shelfcast.plans import evaluation, reports

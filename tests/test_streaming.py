@@ -10,7 +10,6 @@ from __future__ import annotations
 import pytest
 
 from shelfcast.plans.storage import TableStore
-from shelfcast.sources.tables import Tables
 from shelfcast.streaming import jobs
 from tests.builders import D, T, features, forecast, frame, write_tables
 
