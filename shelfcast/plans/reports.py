@@ -13,6 +13,7 @@ from shelfcast.operators import targets as tg
 from shelfcast.plans.common import (
     EFFECTIVE_TARGETS_CTE, EVALUATED_CTE, LOADED_ITEMS_CTE, LOADED_SHOPS_CTE, as_date, with_ctes,
 )
+from shelfcast.plans.storage import FileSystem
 from shelfcast.session import new_work_dir
 from shelfcast.sources.csv import csv_export, read_csv_folder
 from shelfcast.sources.tables import Tables
@@ -86,19 +87,31 @@ FINANCE_ROWS_SQL = """report AS (
 
 
 def finance_report(spark: SparkSession, folder: str, month=DEFAULT_REPORT_MONTH,
-                   category: str | None = None, out_dir: str | None = None) -> DataFrame:
+                   category: str | None = None, out_dir: str | None = None,
+                   single_file: bool = False) -> DataFrame:
     """Finance export of one month, written as CSV and read back in report order.
 
-    The CSV folder is named after the export file,
-    ``pronostico_<yyyy-MM-dd>_<label>.csv``, and holds part files in sort
-    order; the result is the report read back from that folder.
+    By default the export is a folder named after the file,
+    ``pronostico_<yyyy-MM-dd>_<label>.csv``, holding part files in sort
+    order (each with a header), written by all executors in parallel. With
+    ``single_file`` the sorted rows go through one task into exactly one file
+    of that name, for a download; use it for reports known to be small.
     """
     t = Tables(spark, folder)
     month = as_date(month)
     report = rp.finance_report(t.forecasts(), t.items(), t.shops(), month, category)
     name = export_file_name_text(month, category)
-    target = f"{out_dir or new_work_dir(spark, 'finance_report')}/{name}"
-    csv_export(report, target)
+    base = out_dir or new_work_dir(spark, "finance_report")
+    target = f"{base}/{name}"
+    if single_file:
+        parts = f"{base}/_parts-{name}"
+        csv_export(report, parts, single_file=True)
+        fs = FileSystem(spark)
+        data = [f for f in fs.list_files(parts) if f.rsplit("/", 1)[-1].startswith("part-")]
+        fs.rename(data[0], target)
+        fs.delete_own(parts)
+    else:
+        csv_export(report, target)
     back = read_csv_folder(spark, target, report.schema)
     return back.orderBy(F.asc_nulls_last("category_name"), "item_name", "item_id")
 

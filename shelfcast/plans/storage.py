@@ -45,6 +45,15 @@ class FileSystem:
         p, fs = self._fs(path)
         return bool(fs.exists(p))
 
+    def list_files(self, folder: str) -> list[str]:
+        p, fs = self._fs(folder)
+        return [str(st.getPath()) for st in fs.listStatus(p) if st.isFile()]
+
+    def rename(self, src: str, dst: str) -> None:
+        p, fs = self._fs(src)
+        if not fs.rename(p, self._jvm.org.apache.hadoop.fs.Path(dst)):
+            raise OSError(f"could not move {src} to {dst}")
+
     def mkdirs(self, path: str) -> None:
         p, fs = self._fs(path)
         fs.mkdirs(p)

@@ -162,3 +162,16 @@ def test_jdbc_round_trip_keeps_values(spark, tiny):
     out = connectors.jdbc_roundtrip(spark, tiny, month="2025-01-01")
     src = Tables(spark, tiny).forecasts().where(F.col("month") == D(2025, 1, 1))
     assert sorted(out.collect()) == sorted(src.collect())
+
+
+def test_finance_report_single_file_has_the_export_name(spark, tiny, scratch):
+    from shelfcast.plans import reports
+    out = reports.finance_report(spark, tiny, month="2025-01-01", out_dir=scratch,
+                                 single_file=True)
+    assert [(r.item_id, r.forecast_units) for r in out.collect()] == [(1, 2.0), (2, 2.0)]
+    with open(f"{scratch}/pronostico_2025-01-01_Todo_el_catálogo.csv".replace("file:", ""),
+              encoding="utf-8") as fh:
+        lines = fh.read().splitlines()
+    assert lines[0] == ("item_id,item_name,category_name,shop_name,month,forecast_units,"
+                        "estimated_error")
+    assert len(lines) == 3
