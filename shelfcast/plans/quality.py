@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.operators import quality as qa
 from shelfcast.operators import targets as tg
 from shelfcast.plans.common import (
     EFFECTIVE_TARGETS_CTE, LOADED_ITEMS_CTE, LOADED_SHOPS_CTE, with_ctes,
 )
+from shelfcast.plans.storage import TableStore
+from shelfcast.session import new_work_dir
 from shelfcast.sources.tables import Tables
 
 
@@ -166,3 +169,45 @@ FROM forecasts
 WHERE actual IS NOT NULL AND abs_error IS NOT NULL
   AND abs(abs_error - abs(predicted - actual)) > 1e-6
 """
+
+
+def repair_stale_errors_into(store: TableStore, tolerance: float = 1e-6) -> int:
+    """Recompute stale stored errors in place; only months with a stale row are rewritten.
+
+    Returns the rows repaired; a second run finds none and writes nothing.
+    """
+    table = store.read("forecasts")
+    expected = F.abs(F.col("predicted") - F.col("actual"))
+    stale = (F.col("actual").isNotNull() & F.col("abs_error").isNotNull()
+             & (F.abs(F.col("abs_error") - expected) > F.lit(tolerance)))
+    per_month = table.where(stale).groupBy("month").count().collect()
+    if not per_month:
+        return 0
+    months = [r.month for r in per_month]
+    fixed = table.where(F.col("month").isin(months)).withColumn(
+        "abs_error", F.when(stale, expected).otherwise(F.col("abs_error")))
+    store.overwrite_partitions("forecasts", store.stage("forecasts", fixed))
+    store.release_staging()
+    return sum(r["count"] for r in per_month)
+
+
+def repair_stale_errors(spark: SparkSession, folder: str, store_root: str | None = None
+                        ) -> DataFrame:
+    """Repair stale stored errors in a copy of the stored forecasts; returns the table after."""
+    store = TableStore(spark, store_root or new_work_dir(spark, "repair_stale_errors"))
+    store.create_tables(["forecasts"])
+    if not store.done("seed_forecasts"):
+        store.seed("forecasts", Tables(spark, folder).forecasts())
+        store.mark_done("seed_forecasts")
+    repair_stale_errors_into(store)
+    return store.read("forecasts")
+
+
+REPAIR_STALE_ERRORS_SQL = """
+SELECT id, item_id, shop_id, month, predicted, actual,
+       CASE WHEN actual IS NOT NULL AND abs_error IS NOT NULL
+                 AND abs(abs_error - abs(predicted - actual)) > 1e-6
+            THEN abs(predicted - actual) ELSE abs_error END AS abs_error,
+       model_version, created_at
+FROM forecasts
+"""

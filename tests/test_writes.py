@@ -175,3 +175,15 @@ def test_finance_report_single_file_has_the_export_name(spark, tiny, scratch):
     assert lines[0] == ("item_id,item_name,category_name,shop_name,month,forecast_units,"
                         "estimated_error")
     assert len(lines) == 3
+
+
+def test_repair_stale_errors_in_place_and_rerun(spark, scratch):
+    from shelfcast.plans import quality
+    folder = write_tables(spark, f"{scratch}/tables", {"forecasts": [
+        forecast(1, 1, 0, D(2025, 1, 1), 3.0, 1.0, 5.0),
+        forecast(2, 1, 0, D(2025, 2, 1), 3.0, 1.0, 2.0),
+        forecast(3, 1, 0, D(2025, 2, 1), 3.0, None, 7.0)]})
+    root = f"{scratch}/store"
+    out = {r.id: r.abs_error for r in quality.repair_stale_errors(spark, folder, store_root=root).collect()}
+    assert out == {1: 2.0, 2: 2.0, 3: 7.0}
+    assert quality.repair_stale_errors_into(TableStore(spark, root)) == 0
