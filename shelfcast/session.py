@@ -43,6 +43,16 @@ def build_session(master: str | None = None, app_name: str = "shelfcast",
     return spark
 
 
+def suggested_shuffle_partitions(shuffle_bytes: int, cores: int,
+                                 target_bytes: int = 256 * 1024 * 1024) -> int:
+    """Shuffle partitions so each holds about ``target_bytes`` and every core has work.
+
+    AQE coalesces small partitions at run time, so erring high is cheap; too
+    few partitions spill. Pass the result as ``shuffle_partitions``.
+    """
+    return max(cores * 2, -(-shuffle_bytes // target_bytes))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -86,6 +86,11 @@ def stream_problem_flags(spark: SparkSession, folder: str, store_root: str | Non
 def late_actuals_into(store: TableStore, t: Tables, max_files_per_trigger=None) -> None:
     """Stream target rows; keep the effective target per key; refresh affected months.
 
+    Each micro-batch appends its latest row per key to an append-only state
+    table (partitioned by month); the effective target is the maximum of
+    (loaded_at, units) over a key's state rows, so replaying a batch appends
+    duplicates that change nothing.
+
     The live forecasts of a touched month are recomputed from the stored
     snapshot (the input forecasts table, which is never written) and the
     effective-target state, so a restatement (even to a missing value) gives
@@ -98,23 +103,23 @@ def late_actuals_into(store: TableStore, t: Tables, max_files_per_trigger=None)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         u = F.when(F.isnan("units"), F.lit(None).cast("double")).otherwise(F.col("units"))
-        latest = batch.select(*KEY, "loaded_at", u.alias("units")).groupBy(*KEY).agg(
-            F.max(F.struct("loaded_at", "units")).alias("_l"))
-        months = [r.month for r in latest.select("month").distinct().collect()]
+        latest = (batch.select(*KEY, "loaded_at", u.alias("units")).groupBy(*KEY)
+                  .agg(F.max(F.struct("loaded_at", "units")).alias("_l"))
+                  .select(*KEY, "_l.loaded_at", "_l.units"))
+        staged = store.stage("target_state", latest)
+        months = [r.month for r in staged.select("month").distinct().collect()]
         if not months:
+            store.release_staging()
             return
-        old = store.read("target_state").where(F.col("month").isin(months))
-        both = (old.select(*KEY, F.struct("loaded_at", "units").alias("_l"))
-                .unionByName(latest))
-        state = both.groupBy(*KEY).agg(F.max("_l").alias("_l")).select(
-            *KEY, F.col("_l.loaded_at").alias("loaded_at"), F.col("_l.units").alias("units"))
-        store.overwrite_partitions("target_state", store.stage("target_state", state))
+        store.append("target_state", staged)
+        state = store.read("target_state").where(F.col("month").isin(months))
+        units = (state.groupBy(*KEY).agg(F.max(F.struct("loaded_at", "units")).alias("_l"))
+                 .select(*KEY, F.col("_l.units").alias("units")))
         snapshot = t.forecasts().where(F.col("month").isin(months))
-        units = store.read("target_state").where(F.col("month").isin(months)).select(*KEY, "units")
         merged = tg.merge_actuals(snapshot, units).drop("changed")
-        staged = store.stage("forecasts", merged)
-        if not staged.isEmpty():
-            store.overwrite_partitions("forecasts", staged)
+        fresh = store.stage("forecasts", merged)
+        if not fresh.isEmpty():
+            store.overwrite_partitions("forecasts", fresh)
         store.release_staging()
 
     targets = stream_table(store.spark, t.folder, "target_rows", max_files_per_trigger)

@@ -62,3 +62,9 @@ def test_display_formats(spark):
     df = spark.createDataFrame([(1234567.0, 8.333333)], "n double, e double")
     row = df.select(fn.format_count("n").alias("n"), fn.format_error("e").alias("e")).first()
     assert row.n == "1,234,567" and row.e == "8.33"
+
+
+def test_suggested_shuffle_partitions():
+    from shelfcast.session import suggested_shuffle_partitions
+    assert suggested_shuffle_partitions(0, 8) == 16
+    assert suggested_shuffle_partitions(100 * 2**40, 8000) == 409600
