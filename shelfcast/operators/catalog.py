@@ -122,3 +122,25 @@ def shops_per_city(shops: DataFrame) -> DataFrame:
 def distinct_categories(items: DataFrame) -> DataFrame:
     """Distinct category names of loaded items, code-point order, NULL last."""
     return items.select("category_name").distinct().orderBy(F.asc_nulls_last("category_name"))
+
+
+def normal_shop_name(name) -> F.Column:
+    """Shop name without a leading '!', case, surrounding or repeated white space."""
+    c = F.col(name) if isinstance(name, str) else name
+    c = F.regexp_replace(c, r"^\s*!", "")
+    c = F.regexp_replace(F.regexp_replace(c, r"\s+", " "), r"^ | $", "")
+    return F.lower(c)
+
+
+def shop_name_variants(shops: DataFrame) -> DataFrame:
+    """Loaded shops whose names are equal up to case, spacing or a leading '!'.
+
+    Menus list each spelling as its own shop; these are the candidates a
+    catalogue owner would review for merging.
+    """
+    named = shops.withColumn("normal_name", normal_shop_name("shop_name"))
+    grouped = named.groupBy("normal_name").agg(
+        F.count(F.lit(1)).alias("n_shops"),
+        F.sort_array(F.collect_list("shop_id")).alias("shop_ids"),
+        F.array_sort(F.collect_set("shop_name")).alias("names"))
+    return grouped.where((F.col("n_shops") >= 2) & (F.size("names") >= 2))

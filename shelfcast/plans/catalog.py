@@ -172,3 +172,8 @@ def distinct_categories(spark: SparkSession, folder: str) -> DataFrame:
 DISTINCT_CATEGORIES_SQL = with_ctes(LOADED_ITEMS_CTE, body="""
 SELECT DISTINCT category_name FROM loaded_items ORDER BY category_name NULLS LAST
 """)
+
+
+def shop_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded shops whose names differ only by case, spacing or a leading '!'."""
+    return cat.shop_name_variants(Tables(spark, folder).shops())

@@ -78,3 +78,49 @@ def test_effective_targets_match_brute_force(spark, rows):
         distinct = {("null" if u is None else u) for u, _ in clean}
         expected[key] = (units, latest, len(mine), len(distinct) > 1)
     assert got == expected
+
+
+def _normal_shop(name: str) -> str:
+    import re
+    text = re.sub(r"^\s*!", "", name)
+    text = re.sub(r"\s+", " ", text).strip(" ")
+    return text.lower()
+
+
+def _loaded(feed: pd.DataFrame, key: str, name: str, max_len: int) -> pd.DataFrame:
+    valid = feed[feed[name].notna() & (feed[name].str.len() <= max_len)]
+    return valid.groupby(key, sort=False).head(1)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_shop_name_variants_brute_force(spark, data_dir, folder_name):
+    folder = os.path.join(data_dir, folder_name)
+    shops = _loaded(pd.read_parquet(os.path.join(folder, "shop_feed.parquet")),
+                    "shop_id", "shop_name", 200)
+    expected = {}
+    for norm, group in shops.groupby(shops.shop_name.map(_normal_shop)):
+        names = sorted(set(group.shop_name))
+        if len(group) >= 2 and len(names) >= 2:
+            expected[norm] = (len(group), sorted(group.shop_id), names)
+    got = {r.normal_name: (r.n_shops, r.shop_ids, r.names)
+           for r in catalog.shop_name_variants(spark, folder).collect()}
+    assert got == expected
+
+
+feed_rows = st.lists(st.tuples(st.integers(0, 4),
+                               st.one_of(st.none(), st.sampled_from(["a", "b", "", "x" * 201]))),
+                     min_size=1, max_size=30)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=feed_rows)
+def test_loaded_shops_first_valid_row_in_file_order(spark, rows):
+    from shelfcast.operators.catalog import loaded_shops
+    from tests.builders import positioned
+    feed = positioned(spark, "shop_feed", [(name, key) for key, name in rows])
+    got = {r.shop_id: r.shop_name for r in loaded_shops(feed).collect()}
+    expected = {}
+    for key, name in rows:
+        if key not in expected and name is not None and len(name) <= 200:
+            expected[key] = name
+    assert got == expected
