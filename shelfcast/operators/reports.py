@@ -86,6 +86,32 @@ def explorer_rows(forecasts: DataFrame, items: DataFrame, shops: DataFrame,
     return rows.limit(limit) if limit is not None else rows
 
 
+def explorer_rows_recent_first(forecasts: DataFrame, items: DataFrame, shops: DataFrame,
+                               months_desc: list, shop_id: int | None = None,
+                               category: str | None = None,
+                               limit: int = EXPLORER_LIMIT) -> DataFrame:
+    """The explorer page, reading the newest months first.
+
+    Month descending is the page's first sort key, so once the newest ``k``
+    months hold ``limit`` matching rows, no older month can enter the page.
+    ``k`` doubles until that holds (or all months are taken); on a table
+    partitioned by month each probe reads only those partitions. Gives the
+    same rows as ``explorer_rows``. ``months_desc`` lists every month value
+    of ``forecasts``, newest first (e.g. from the partition folders).
+    """
+    k = 1
+    while True:
+        chosen = months_desc[:k]
+        window = forecasts.where(F.col("month").isin(chosen))
+        if k >= len(months_desc):
+            break
+        matching = explorer_rows(window, items, shops, shop_id, category, limit=None)
+        if matching.limit(limit).count() >= limit:
+            break
+        k *= 2
+    return explorer_rows(window, items, shops, shop_id, category, limit)
+
+
 def forecast_explorer(forecasts: DataFrame, items: DataFrame, shops: DataFrame,
                       shop_id: int | None = None, category: str | None = None,
                       limit: int | None = EXPLORER_LIMIT) -> DataFrame:

@@ -265,6 +265,16 @@ class TableStore:
     def mark_done(self, *parts: str, text: str = "") -> None:
         self.fs.touch(self.marker(*parts), text)
 
+    def partition_values(self, name: str) -> list[str]:
+        """Values of the table's partition column, from its folder names (no data read)."""
+        column = PARTITION_COLUMNS[name]
+        p, fs = self.fs._fs(self.path(name))
+        if not fs.exists(p):
+            return []
+        prefix = f"{column}="
+        return sorted(st.getPath().getName()[len(prefix):] for st in fs.listStatus(p)
+                      if st.isDirectory() and st.getPath().getName().startswith(prefix))
+
     def count(self, name: str) -> int:
         return self.read(name).count()
 

@@ -61,3 +61,18 @@ def test_large_catalogue_is_not_forced_to_broadcast(spark, sf001, monkeypatch):
     monkeypatch.setattr(tables, "ITEM_BROADCAST_MAX_ROWS", 10)
     items = Tables(spark, sf001).items()
     assert "ResolvedHint" not in items._jdf.queryExecution().analyzed().toString()
+
+
+def test_recent_first_explorer_equals_full_explorer(spark, sf001, scratch):
+    t = Tables(spark, sf001)
+    store = TableStore(spark, scratch)
+    store.create_tables(["forecasts"])
+    store.seed("forecasts", t.forecasts())
+    months = [dt.date.fromisoformat(m) for m in store.partition_values("forecasts")]
+    months.sort(reverse=True)
+    stored = store.read("forecasts")
+    for shop_id, category, limit in [(None, None, 500), (0, None, 500), (None, None, 5000)]:
+        full = rp.explorer_rows(stored, t.items(), t.shops(), shop_id, category, limit)
+        fast = rp.explorer_rows_recent_first(stored, t.items(), t.shops(), months, shop_id,
+                                             category, limit)
+        assert [r.id for r in fast.collect()] == [r.id for r in full.collect()]
