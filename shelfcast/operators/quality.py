@@ -151,3 +151,19 @@ def check_constraints(df: DataFrame, key: str, not_null: list[str] | None = None
     for part in checks[1:]:
         out = out.unionByName(part)
     return out
+
+
+def publish_gaps(features: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Per feature month and shop: pairs in the feature grid with no stored forecast that month.
+
+    Both sides are reduced to distinct (item, shop, month) keys before the
+    anti-join, so repeated rows and hot keys shrink map-side.
+    """
+    grid = features.where(F.col("item_id").isNotNull()).select(
+        "item_id", "shop_id", "month").distinct()
+    stored = forecasts.select("item_id", "shop_id", "month").distinct()
+    missing = grid.join(stored, ["item_id", "shop_id", "month"], "left_anti")
+    counts = grid.groupBy("month", "shop_id").agg(F.count(F.lit(1)).alias("n_pairs"))
+    gaps = missing.groupBy("month", "shop_id").agg(F.count(F.lit(1)).alias("n_unpublished"))
+    return (counts.join(gaps, ["month", "shop_id"], "inner")
+            .select("month", "shop_id", "n_pairs", "n_unpublished"))

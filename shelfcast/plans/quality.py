@@ -211,3 +211,24 @@ SELECT id, item_id, shop_id, month, predicted, actual,
        model_version, created_at
 FROM forecasts
 """
+
+
+def publish_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature-grid pairs per month and shop that have no stored forecast that month."""
+    t = Tables(spark, folder)
+    return qa.publish_gaps(t.feature_rows(), t.forecasts())
+
+
+PUBLISH_GAPS_SQL = """
+WITH grid AS (
+  SELECT DISTINCT item_id, shop_id, month FROM feature_rows WHERE item_id IS NOT NULL
+), stored AS (
+  SELECT DISTINCT item_id, shop_id, month FROM forecasts
+), per AS (
+  SELECT g.month, g.shop_id, count(*) AS n_pairs,
+         count(*) FILTER (WHERE s.item_id IS NULL) AS n_unpublished
+  FROM grid g LEFT JOIN stored s USING (item_id, shop_id, month)
+  GROUP BY g.month, g.shop_id
+)
+SELECT month, shop_id, n_pairs, n_unpublished FROM per WHERE n_unpublished > 0
+"""
