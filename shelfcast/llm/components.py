@@ -11,26 +11,29 @@ from shelfcast.llm.common import checkpoint
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node of ``edges`` (long ``a``, long ``b``).
 
-    Contraction: each node joins the neighbour that comes first in an order
-    drawn anew for each round, edges then run between the joined nodes, and so
-    on until none is left. A round leaves at most a fixed share of the nodes on
-    average, so the number of rounds grows with the logarithm of the longest
-    chain. Nodes are never gathered per component, only reduced to a minimum.
+    Contraction: each node joins the neighbour that comes first in an order,
+    edges then run between the joined nodes, and so on until none is left. The
+    order is by node in every other round, which ends stars around their
+    smallest node at once, and random in between, which shortens chains by a
+    fixed share on average. Nodes are never gathered per component, only
+    reduced to a minimum.
     """
-    edges = checkpoint(edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    def once(df: DataFrame) -> DataFrame:
+        return checkpoint(df.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+    edges = once(edges)
     found = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("root", F.col("node"))
     turn = 0
     while not edges.isEmpty():
-        first = lambda c: F.struct(F.xxhash64(c, F.lit(turn)).alias("h"), F.col(c).alias("to"))
+        order = lambda c: F.struct((F.xxhash64(c, F.lit(turn)) if turn % 2 else F.lit(0).cast("long")).alias("h"), F.col(c).alias("to"))
         both = edges.union(edges.select("b", "a"))
         # a node that comes first among its neighbours stays; otherwise it joins the first of them
-        joined = checkpoint(both.groupBy(F.col("a").alias("from")).agg(F.min(first("b")).alias("n"))
-                            .select("from", F.least("n", first("from")).alias("n")).select("from", "n.to"))
-        found = checkpoint(found.join(joined, found.root == joined["from"], "left")
-                           .select("node", F.coalesce("to", "root").alias("root")))
+        joined = checkpoint(both.groupBy(F.col("a").alias("from")).agg(F.min(order("b")).alias("n"))
+                            .select("from", F.least("n", order("from")).alias("n")).select("from", "n.to"))
+        found = found.join(joined, found.root == joined["from"], "left").select("node", F.coalesce("to", "root").alias("root"))
         ends = edges.join(joined, edges.a == joined["from"]).select(F.col("to").alias("a"), "b")
-        edges = checkpoint(ends.join(joined, ends.b == joined["from"]).select("a", F.col("to").alias("b"))
-                           .where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        edges = once(ends.join(joined, ends.b == joined["from"]).select("a", F.col("to").alias("b")))
         turn += 1
+    found = checkpoint(found)
     smallest = found.groupBy("root").agg(F.min("node").alias("component"))
     return found.join(smallest, "root").select("node", "component")

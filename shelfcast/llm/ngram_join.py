@@ -72,10 +72,18 @@ class PrefixTree:
     def __init__(self, percent: int):
         self.percent = percent
         self.roots: dict[int, list] = {}
+        self.branches: dict[int, set[int]] = {}  # root branches by the early elements of their sets
+
+    def early(self, grams: np.ndarray) -> list[int]:
+        """The elements of which linked sets share at least one: too few others follow."""
+        least = -(-self.percent * len(grams) // 100)
+        return grams[:len(grams) - least + 1].tolist()
 
     # a node: [segment, children by first element, smallest and largest set size below, set ending here]
     def add(self, grams: np.ndarray, name: int) -> None:
         level, at, size = self.roots, 0, len(grams)
+        for gram in self.early(grams):
+            self.branches.setdefault(gram, set()).add(int(grams[0]))
         while True:
             node = level.get(int(grams[at]))
             if node is None:
@@ -98,7 +106,8 @@ class PrefixTree:
     def linked(self, grams: np.ndarray, known) -> Iterator[int]:
         """Sets in the tree that link with ``grams``, but for those that ``known`` says to skip."""
         size = len(grams)
-        todo = [(node, 0, 0) for node in self.roots.values()]
+        branches = set().union(*filter(None, map(self.branches.get, self.early(grams))))
+        todo = [(self.roots[first], 0, 0) for first in branches]
         while todo:
             (segment, children, low, high, names), overlap, depth = todo.pop()
             if not children and all(map(known, names)):
@@ -125,6 +134,11 @@ def tree_links(ids: np.ndarray, sets: list[np.ndarray], groups: np.ndarray, perc
             x = up
         return x
 
+    # the global order: n-grams that few sets hold come first, so sets with only common ones in common part early
+    grams, place, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.empty(len(grams), np.int64)
+    rank[np.argsort(count, kind="stable")] = np.arange(len(grams))
+    sets = [np.sort(x) for x in np.split(rank[place], np.cumsum([len(x) for x in sets])[:-1])]
     tree = PrefixTree(percent)
     for i in np.argsort([len(s) for s in sets], kind="stable"):
         own = int(groups[i])
