@@ -116,6 +116,17 @@ def find_secrets(docs: DataFrame, ledger: str, rules=RULES) -> DataFrame:
             .drop("_blob", "_found"))
 
 
+def redacted(text: Column, secrets: Column, placeholder: str) -> Column:
+    """The text with ``placeholder`` for each secret; overlapping ones share one."""
+    done = F.aggregate(
+        secrets, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
+        lambda acc, s: F.when(s["start"] < acc["at"], F.struct(F.greatest(acc["at"], s["end"]).alias("at"), acc["out"].alias("out")))
+        .otherwise(F.struct(s["end"].alias("at"), F.concat(
+            acc["out"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit(placeholder)).alias("out"))),
+        lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text))))
+    return F.when(F.size(secrets) > 0, done).otherwise(text)
+
+
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets per document: counts by kind, and all spans as ``kind:start:end``."""
     docs = find_secrets(documents(spark, folder), new_work_dir(spark, "secret-ledger"))
