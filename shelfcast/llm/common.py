@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.session import checkpoint_root
+from shelfcast.session import new_work_dir
 from shelfcast.sources.tables import read_table
 
 #: A word: a run without ASCII white space. The same pattern in Java and Python syntax.
@@ -39,8 +39,12 @@ def word_count(text) -> F.Column:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """``df``, written to the shared checkpoint folder: computed once, and safe when executors are lost."""
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    return df.checkpoint()
+    """``df``, written to the shared work folder and read again.
+
+    It is computed once and safe when executors are lost. A written table also
+    frees the plan of everything before it: iterated joins otherwise carry
+    along constraints that grow from round to round.
+    """
+    path = new_work_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
