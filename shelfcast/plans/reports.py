@@ -232,8 +232,10 @@ WHERE s.shop_name = 'Tienda en línea'
 def pair_history(spark: SparkSession, folder: str, item_id: int | None = None,
                  shop_id: int | None = None) -> DataFrame:
     """Monthly history of one item in one shop; by default the most forecast pair."""
+    if (item_id is None) != (shop_id is None):
+        raise ValueError("a pair needs both item_id and shop_id")
     t = Tables(spark, folder)
-    if item_id is None or shop_id is None:
+    if item_id is None:
         top = tg.busiest_pair(t.forecasts()).first()
         if top is None:
             item_id, shop_id = -1, -1

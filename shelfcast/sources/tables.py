@@ -1,7 +1,7 @@
 """Reading the raw tables of a folder.
 
 Each table is one Parquet file or folder named ``<name>.parquet``. Raw feeds
-are ordered: "the first row per id" means first by file name, then by row
+are ordered: "the first row per id" means first by file path, then by row
 position inside the file. Spark exposes both through the hidden ``_metadata``
 column, so file order costs no extra pass and no single-partition window.
 """
@@ -23,12 +23,12 @@ def read_table(spark: SparkSession, folder: str, name: str,
                positioned: bool = False) -> DataFrame:
     """Read table ``name`` from ``folder``.
 
-    With ``positioned`` the result gains ``_file`` (file name) and ``_row``
+    With ``positioned`` the result gains ``_file`` (file path) and ``_row``
     (row index within the file), which together give the feed's file order.
     """
     df = spark.read.parquet(table_path(folder, name))
     if positioned:
-        df = df.select("*", F.col("_metadata.file_name").alias(FILE_COL),
+        df = df.select("*", F.col("_metadata.file_path").alias(FILE_COL),
                        F.col("_metadata.row_index").alias(ROW_COL))
     return df
 

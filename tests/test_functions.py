@@ -15,7 +15,7 @@ def one(spark, expr, value, ddl):
 
 
 def test_derive_city_keeps_bang_and_first_word(spark):
-    assert one(spark, fn.derive_city, "!Якутск Орджоникидзе, 56 фран", "string") == "!Якутск"
+    assert one(spark, fn.derive_city, "!Брисальта Восточный, 12 павильон", "string") == "!Брисальта"
     assert one(spark, fn.derive_city, "Santa Cruz Centro", "string") == "Santa"
     assert one(spark, fn.derive_city, "Online", "string") == "Online"
     assert one(spark, fn.derive_city, " leading", "string") == ""

@@ -18,29 +18,29 @@ from tests.builders import D, T, forecast, frame, positioned
 def golden(spark):
     """Three forecasts of 2024-01 in two categories that differ only by case."""
     items = spark.createDataFrame(
-        [(1, "Coca Cola", 1, "Bebidas"), (2, "Pan Bimbo", 2, "Panaderia"),
-         (3, "Leche Lala", 1, "bebidas")],
+        [(1, "Té Nubora", 1, "Infusiones"), (2, "Galletas Trevi", 2, "Repostería"),
+         (3, "Mate Sorbel", 1, "infusiones")],
         "item_id bigint, item_name string, category_id bigint, category_name string")
-    rows = [forecast(1, 1, 1, D(2024, 1, 1), 100.0, 90.0, 10.0),
-            forecast(2, 2, 1, D(2024, 1, 1), 50.0, 55.0, 5.0),
-            forecast(3, 3, 2, D(2024, 1, 1), 80.0, 70.0, 10.0)]
+    rows = [forecast(1, 1, 1, D(2024, 1, 1), 40.0, 28.0, 12.0),
+            forecast(2, 2, 1, D(2024, 1, 1), 33.0, 30.0, 3.0),
+            forecast(3, 3, 2, D(2024, 1, 1), 61.0, 70.0, 9.0)]
     return frame(spark, "forecasts", rows), items
 
 
 def test_category_metrics_golden(golden):
     fc, items = golden
     got = {r.category_name: r for r in ev.category_metrics(fc, items).collect()}
-    assert set(got) == {"Bebidas", "bebidas", "Panaderia"}
-    assert got["Bebidas"].mae == 10 and got["bebidas"].avg_row_error == 10
-    assert got["Panaderia"].rmse == 5 and all(r.n_forecasts == 1 for r in got.values())
+    assert set(got) == {"Infusiones", "infusiones", "Repostería"}
+    assert got["Infusiones"].mae == 12 and got["infusiones"].avg_row_error == 9
+    assert got["Repostería"].rmse == 3 and all(r.n_forecasts == 1 for r in got.values())
 
 
 def test_evaluation_kpis_and_global_rmse_golden(golden):
     fc, items = golden
     kpis = ev.evaluation_kpis(ev.category_metrics(fc, items)).first()
-    assert math.isclose(kpis.macro_mae, 25 / 3) and kpis.n_categories == 3
-    assert math.isclose(ev.global_rmse(fc).first().rmse, math.sqrt(75))
-    assert ev.scatter_extent(fc, items).first().max_value == 100
+    assert math.isclose(kpis.macro_mae, 8) and kpis.n_categories == 3
+    assert math.isclose(ev.global_rmse(fc).first().rmse, math.sqrt(78))
+    assert ev.scatter_extent(fc, items).first().max_value == 70
 
 
 def test_macro_and_pooled_errors_differ(spark):

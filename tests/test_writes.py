@@ -187,3 +187,9 @@ def test_repair_stale_errors_in_place_and_rerun(spark, scratch):
     out = {r.id: r.abs_error for r in quality.repair_stale_errors(spark, folder, store_root=root).collect()}
     assert out == {1: 2.0, 2: 2.0, 3: 7.0}
     assert quality.repair_stale_errors_into(TableStore(spark, root)) == 0
+
+
+def test_pair_history_needs_both_ids(spark, odd):
+    from shelfcast.plans import reports
+    with pytest.raises(ValueError):
+        reports.pair_history(spark, odd, item_id=1)
