@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import rolling
 from shelfcast.llm.common import checkpoint, documents, shuffle_partitions
-from shelfcast.llm.components import connected_components
+from shelfcast.llm.components import Unions, connected_components
 from shelfcast.session import ship_library
 
 GROUP = 2000  # sets that meet in one task's tree, at most about so many
@@ -126,14 +126,8 @@ class PrefixTree:
 
 def tree_links(ids: np.ndarray, sets: list[np.ndarray], groups: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
     """Linked pairs that connect all that is linked; rows of one group count as connected already."""
-    parent: dict[int, int] = {}
-
-    def root(x: int) -> int:
-        while (up := parent.get(x, x)) != x:
-            parent[x] = parent.get(up, up)
-            x = up
-        return x
-
+    unions = Unions()
+    root = unions.root
     # the global order: n-grams that few sets hold come first, so sets with only common ones in common part early
     grams, place, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     rank = np.empty(len(grams), np.int64)
@@ -143,7 +137,7 @@ def tree_links(ids: np.ndarray, sets: list[np.ndarray], groups: np.ndarray, perc
     for i in np.argsort([len(s) for s in sets], kind="stable"):
         own = int(groups[i])
         for j in tree.linked(sets[i], lambda j: root(int(groups[j])) == root(own)):
-            parent[root(own)] = root(int(groups[j]))
+            unions.join(own, int(groups[j]))
             yield int(ids[i]), int(ids[j])
         tree.add(sets[i], int(i))
 
@@ -174,28 +168,28 @@ def ngram_groups(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [ngram_set(t, n) for t in batch.column(1).to_pylist()]
-            digest = [hashlib.blake2b(s, digest_size=16).digest() if len(s) else None for s in sets]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                                              pa.array(digest, pa.binary())], ["doc_id", "n_shingles", "digest"])
+            sizes, digests, marks, seen = [], [], [], {None}
+            for text in batch.column(1).to_pylist():
+                grams = ngram_set(text, n)
+                sizes.append(len(grams))
+                digests.append(hashlib.blake2b(grams, digest_size=16).digest() if len(grams) else None)
+                # one of equal sets stands for all
+                marks.append(None if digests[-1] in seen else signatures(grams, percent).tobytes())
+                seen.add(digests[-1])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(marks, pa.binary())],
+                ["doc_id", "n_shingles", "digest", "marks"])
 
-    described = checkpoint(docs.mapInArrow(describe, "doc_id long, n_shingles long, digest binary"))
+    described = checkpoint(docs.mapInArrow(describe, "doc_id long, n_shingles long, digest binary, marks binary"))
     alike = described.where("digest is not null and doc_id is not null")
     first = alike.groupBy("digest").agg(F.min("doc_id").alias("first"))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen, marks, ids = set(), [], []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                grams = ngram_set(text, n)
-                key = hashlib.blake2b(grams, digest_size=16).digest()
-                if len(grams) and key not in seen:  # one of equal sets stands for all
-                    seen.add(key)
-                    marks.append(signatures(grams, percent))
-                    ids.append(np.full(len(marks[-1]), doc_id))
-            if not marks:
+            if not len(batch):
                 continue
-            mark, doc_id = np.concatenate(marks), np.concatenate(ids)
+            marks = [np.frombuffer(x, np.uint64) for x in batch.column(1).to_pylist()]
+            mark, doc_id = np.concatenate(marks), np.repeat(batch.column(0).to_numpy(), [len(x) for x in marks])
             bucket = (mark >> np.uint64(32)) % np.uint64(buckets)
             order = np.argsort(bucket, kind="stable")
             held, start = np.unique(bucket[order], return_index=True)
@@ -214,7 +208,8 @@ def ngram_groups(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
         pairs = np.unique(np.column_stack([doc_id, leader])[doc_id != leader], axis=0)
         return pa.table([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
-    shared = (docs.where("doc_id is not null").mapInArrow(cut, "bucket long, marks binary, ids binary")
+    shared = (alike.where("marks is not null").select("doc_id", "marks")
+              .mapInArrow(deal, "bucket long, marks binary, ids binary")
               .groupBy("bucket").applyInArrow(meet, "a long, b long"))
     families = connected_components(shared)
     sizes = families.groupBy("component").agg(F.ceil(F.count("*") / GROUP).alias("parts"))
