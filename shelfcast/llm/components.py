@@ -36,8 +36,8 @@ def _connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             unions.join(a, b)
-    nodes = list(unions.parent)
-    yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(map(unions.root, nodes), pa.int64())], ["from", "to"])
+    nodes = list({*unions.parent, *unions.parent.values()})
+    yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(map(unions.root, nodes), pa.int64())], ["node", "component"])
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -56,7 +56,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     def once(df: DataFrame) -> DataFrame:
         return checkpoint(df.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
+    def in_one_task(df: DataFrame) -> DataFrame:
+        return df.coalesce(1).mapInArrow(_connect, "node long, component long")
+
     edges = once(edges)
+    if edges.count() <= BLOCK:
+        return checkpoint(in_one_task(edges))
     found = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("root", F.col("node"))
     turn = 0
     while (left := edges.count()) > BLOCK:
@@ -70,7 +75,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = once(ends.join(joined, ends.b == joined["from"]).select("a", F.col("to").alias("b")))
         turn += 1
     if left:
-        last = edges.coalesce(1).mapInArrow(_connect, "from long, to long")
+        last = in_one_task(edges).toDF("from", "to")
         found = found.join(last, found.root == last["from"], "left").select("node", F.coalesce("to", "root").alias("root"))
     found = checkpoint(found)
     smallest = found.groupBy("root").agg(F.min("node").alias("component"))
