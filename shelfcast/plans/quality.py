@@ -186,8 +186,7 @@ def repair_stale_errors_into(store: TableStore, tolerance: float = 1e-6) -> int:
     months = [r.month for r in per_month]
     fixed = table.where(F.col("month").isin(months)).withColumn(
         "abs_error", F.when(stale, expected).otherwise(F.col("abs_error")))
-    store.overwrite_partitions("forecasts", store.stage("forecasts", fixed))
-    store.release_staging()
+    store.overwrite_partitions("forecasts", fixed)
     return sum(r["count"] for r in per_month)
 
 
@@ -196,9 +195,7 @@ def repair_stale_errors(spark: SparkSession, folder: str, store_root: str | None
     """Repair stale stored errors in a copy of the stored forecasts; returns the table after."""
     store = TableStore(spark, store_root or new_work_dir(spark, "repair_stale_errors"))
     store.create_tables(["forecasts"])
-    if not store.done("seed_forecasts"):
-        store.seed("forecasts", Tables(spark, folder).forecasts())
-        store.mark_done("seed_forecasts")
+    store.seed_once("forecasts", Tables(spark, folder).forecasts())
     repair_stale_errors_into(store)
     return store.read("forecasts")
 

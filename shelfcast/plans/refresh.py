@@ -8,9 +8,10 @@ Steps, in order, each recorded by a marker under the store once finished:
 4. merge late actuals into the forecasts;
 5. process feedback: quarantine, append comments, open problems.
 
-A run stopped anywhere and started again over the same store skips the
-finished steps; the unfinished one is idempotent (inserts skip stored keys,
-partition swaps overwrite, the merge rewrites only what still differs), so
+Each run keeps markers of its own: the next night starts a new one, which
+publishes the months that have come in since. A run stopped anywhere and
+started again over the same store skips the finished steps; the unfinished one is idempotent (inserts skip stored keys,
+published months are skipped, the merge rewrites only what still differs), so
 the tables end as after one uninterrupted run.
 """
 
@@ -25,7 +26,7 @@ from shelfcast.plans.common import (
     ACCEPTED_CTE, EFFECTIVE_TARGETS_CTE, LOADED_ITEMS_CTE, LOADED_SHOPS_CTE, with_ctes,
 )
 from shelfcast.plans.feedback import (
-    NEW_PROBLEMS_CTE, append_feedback, open_problems, quarantine_rejected,
+    NEW_PROBLEMS_CTE, append_feedback, open_problems, quarantine_rejected, seed_problems,
 )
 from shelfcast.plans.publishing import (
     STAND_IN_SCORES_CTE, backfill_into, merge_late_actuals_into,
@@ -42,20 +43,22 @@ STEPS = ["catalogues", "snapshots", "backfill", "late_actuals", "feedback"]
 def run_refresh(store: TableStore, t: Tables, model_version: str = DEFAULT_MODEL_VERSION,
                 model=None, stop_after: str | None = None) -> list[str]:
     """Run the unfinished steps; ``stop_after`` ends the run early (for drills)."""
-    ran = []
+    ran, run = [], 0
+    while store.done("refresh", str(run), STEPS[-1]):
+        run += 1
     for step in STEPS:
-        if store.done("refresh", step):
+        if store.done("refresh", str(run), step):
             continue
         if step == "catalogues":
             store.create_tables(REFRESH_TABLES)
             load_shops_into(store, t.shop_feed())
             load_items_into(store, t.item_feed(), t.item_categories())
         elif step == "snapshots":
-            store.seed("forecasts", t.forecasts())
-            store.seed("problems", t.problem_log())
+            store.seed_once("forecasts", t.forecasts())
+            seed_problems(store, t.problem_log())
         elif step == "backfill":
             backfill_into(store, t.feature_rows(), t.target_rows(), store.read("items"),
-                          store.read("shops"), model_version, model)
+                          store.read("shops"), model_version, model, retry_rejected=True)
         elif step == "late_actuals":
             merge_late_actuals_into(store, t.target_rows())
         elif step == "feedback":
@@ -66,7 +69,7 @@ def run_refresh(store: TableStore, t: Tables, model_version: str = DEFAULT_MODEL
             append_feedback(store, accepted)
             open_problems(store, accepted)
         store.release_staging()
-        store.mark_done("refresh", step)
+        store.mark_done("refresh", str(run), step)
         ran.append(step)
         if step == stop_after:
             break

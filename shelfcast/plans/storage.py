@@ -8,9 +8,13 @@ lineage) and only then touches the live table:
   so an append never disturbs a running read.
 * ``insert_if_absent`` appends only rows whose key is not stored yet (first
   row per key within the batch), so a rerun inserts nothing.
-* ``replace_month`` swaps one partition of the forecasts table; other months'
-  files are never touched, and an empty batch clears the month.
-* ``overwrite_partitions`` rewrites only the partitions present in a batch.
+* Rows of the forecasts and of the daily counts are replaced, not only added
+  to. Each write of theirs goes to a folder of its own (``prepare``), which no
+  reader sees. ``switch`` then puts a new list of live folders in place in one
+  step, so a write that fails leaves the table as it was. Earlier folders stay,
+  because a running read may still need them.
+* ``replace_month`` switches one month; an empty batch clears it.
+* ``overwrite_partitions`` switches only the partitions present in a batch.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ from shelfcast.schemas import PARTITION_COLUMNS, STORED_TABLES
 # Values a stored table fills in when an appended row omits the column.
 COLUMN_DEFAULTS = {"model_version": DEFAULT_MODEL_VERSION, "status": PENDING_STATUS}
 TIME_COLUMNS = ("created_at", "reported_at")
+# Tables whose rows get replaced; the others only grow.
+REPLACED_TABLES = ("forecasts", "daily_feedback")
 
 
 class FileSystem:
@@ -49,6 +55,11 @@ class FileSystem:
         p, fs = self._fs(folder)
         return [str(st.getPath()) for st in fs.listStatus(p) if st.isFile()]
 
+    def list_folders(self, folder: str) -> list[str]:
+        """Names of the folders in ``folder``; none if it doesn't exist."""
+        p, fs = self._fs(folder)
+        return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()] if fs.exists(p) else []
+
     def rename(self, src: str, dst: str) -> None:
         p, fs = self._fs(src)
         if not fs.rename(p, self._jvm.org.apache.hadoop.fs.Path(dst)):
@@ -92,8 +103,8 @@ class FileSystem:
         fs.delete(p, True)
 
 
-def month_partition(month: dt.date | str) -> str:
-    return f"month={month if isinstance(month, str) else month.isoformat()}"
+def month_partition(month: dt.date | str | None) -> str:
+    return f"month={'__HIVE_DEFAULT_PARTITION__' if month is None else month}"
 
 
 class TableStore:
@@ -141,9 +152,66 @@ class TableStore:
         return created
 
     def read(self, name: str) -> DataFrame:
+        if name in REPLACED_TABLES:
+            return self._read_folders(name, self.live_folders(name))
         schema = STORED_TABLES[name]
         return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
 
+    def _read_folders(self, name: str, folders: list[str]) -> DataFrame:
+        schema = STORED_TABLES[name]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        paths = [f"{self.path(name)}/{folder}" for folder in folders]
+        return (self.spark.read.schema(schema).option("basePath", self.path(name))
+                .parquet(*paths).select(*schema.names))
+
+    def _lists(self, name: str) -> list[str]:
+        folder = f"{self.path(name)}/_live"
+        return sorted(self.fs.list_files(folder)) if self.fs.exists(folder) else []
+
+    def live_folders(self, name: str) -> list[str]:
+        """Folders that hold a replaced table's rows now, one per partition and write."""
+        lists = self._lists(name)
+        return self.fs.read_text(lists[-1]).splitlines() if lists else []
+
+    def _written_folders(self, name: str, write: str) -> list[str]:
+        if name not in PARTITION_COLUMNS:
+            return [write]
+        return [f"{write}/{part}" for part in self.fs.list_folders(f"{self.path(name)}/{write}")
+                if part.startswith(PARTITION_COLUMNS[name] + "=")]
+
+    def prepare(self, name: str, df: DataFrame) -> str:
+        """Write rows of a replaced table where no reader sees them; returns the write's name."""
+        write = f"write=w{uuid.uuid4().hex[:12]}"
+        writer = self.conform(name, df).write.mode("errorifexists")
+        if name in PARTITION_COLUMNS:
+            writer = writer.partitionBy(PARTITION_COLUMNS[name])
+        writer.parquet(f"{self.path(name)}/{write}")
+        return write
+
+    def prepared(self, name: str, write: str) -> DataFrame:
+        """The rows of one prepared write."""
+        return self._read_folders(name, self._written_folders(name, write))
+
+    def switch(self, name: str, write: str, parts: list[str] | None = None) -> None:
+        """Let a prepared write take the place of the partitions ``parts``, or of the whole table.
+
+        A partition that the write doesn't hold ends up empty. The new list of
+        live folders appears under its own name by one rename.
+        """
+        folders = self._written_folders(name, write)
+        if parts is not None:
+            named = lambda folder: folder.rsplit("/", 1)[-1] in parts
+            folders = ([f for f in self.live_folders(name) if not named(f)]
+                       + [f for f in folders if named(f)])
+        self._set_live(name, folders)
+
+    def _set_live(self, name: str, folders: list[str]) -> None:
+        draft = f"{self.path(name)}/_draft-{uuid.uuid4().hex[:12]}"
+        self.fs.touch(draft, "\n".join(folders))
+        self.fs.mkdirs(f"{self.path(name)}/_live")
+        self.fs.rename(draft, f"{self.path(name)}/_live/{len(self._lists(name)):012d}")
+
     def conform(self, name: str, df: DataFrame) -> DataFrame:
         return coerce_types(df, STORED_TABLES[name])
 
@@ -165,6 +233,10 @@ class TableStore:
         return self.spark.read.parquet(path)
 
     def append(self, name: str, df: DataFrame) -> None:
+        if name in REPLACED_TABLES:
+            added = self._written_folders(name, self.prepare(name, df))
+            self._set_live(name, self.live_folders(name) + added)
+            return
         writer = self.conform(name, df).write.mode("append")
         if name in PARTITION_COLUMNS:
             writer = writer.partitionBy(PARTITION_COLUMNS[name])
@@ -214,7 +286,8 @@ class TableStore:
             others = [c for c in batch.columns if c not in keys]
             first = F.min_by(F.struct(*others), F.struct(*order_by)).alias("_first")
             batch = batch.groupBy(*keys).agg(first).select(*keys, "_first.*")
-        stored_keys = self.read(name).select(*keys)
+        # cut the stored keys to the batch's first: the batch is small, the table may be huge
+        stored_keys = self.read(name).select(*keys).join(batch.select(*keys), keys, "left_semi")
         new_rows = batch.join(stored_keys, keys, "left_anti")
         if "id" in STORED_TABLES[name].names:
             new_rows = assign_ids(new_rows, self.next_id(name), id_order or keys)
@@ -225,23 +298,19 @@ class TableStore:
     def replace_month(self, batch: DataFrame, month: dt.date, deleted: int | None = None) -> int:
         """Replace the stored forecasts of exactly ``month`` with ``batch``.
 
-        ``batch`` should already be staged and validated. The old partition is
-        overwritten by a static partition write; an empty batch leaves the
-        month empty. Returns the rows deleted (counted here unless given).
+        An empty batch leaves the month empty. Returns the rows deleted
+        (counted here unless given).
         """
         if deleted is None:
             table = self.read("forecasts")
             deleted = table.where(F.col("month") == F.lit(month)).count()
-        part = f"{self.path('forecasts')}/{month_partition(month)}"
-        rows = self.conform("forecasts", batch).drop("month")
-        rows.write.mode("overwrite").parquet(part)
+        self.switch("forecasts", self.prepare("forecasts", batch), [month_partition(month)])
         return deleted
 
     def overwrite_partitions(self, name: str, df: DataFrame) -> None:
-        """Rewrite only the partitions present in ``df`` (dynamic partition overwrite)."""
-        (self.conform(name, df).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PARTITION_COLUMNS[name]).parquet(self.path(name)))
+        """Replace only the partitions present in ``df``, all of them at once."""
+        write = self.prepare(name, df)
+        self.switch(name, write, [f.rsplit("/", 1)[-1] for f in self._written_folders(name, write)])
 
     def write_rejected(self, name: str, rows: DataFrame, reason) -> None:
         """Keep rejected input rows with their reason under ``rejected/<name>/``."""
@@ -250,11 +319,13 @@ class TableStore:
         rows.withColumn("reject_reason", reason_col).write.mode("errorifexists").parquet(path)
 
     def seed(self, name: str, df: DataFrame) -> None:
-        """Replace the whole table with ``df`` (used to start from a stored snapshot)."""
-        writer = self.conform(name, df).write.mode("overwrite")
-        if name in PARTITION_COLUMNS:
-            writer = writer.partitionBy(PARTITION_COLUMNS[name])
-        writer.parquet(self.path(name))
+        """Replace the whole table with ``df``."""
+        self.switch(name, self.prepare(name, df))
+
+    def seed_once(self, name: str, df: DataFrame) -> None:
+        """Start a table from a stored snapshot, unless it has been written before."""
+        if not self._lists(name):
+            self.seed(name, df)
 
     def marker(self, *parts: str) -> str:
         return "/".join([self.root, "_progress", *parts])
@@ -267,13 +338,10 @@ class TableStore:
 
     def partition_values(self, name: str) -> list[str]:
         """Values of the table's partition column, from its folder names (no data read)."""
-        column = PARTITION_COLUMNS[name]
-        p, fs = self.fs._fs(self.path(name))
-        if not fs.exists(p):
-            return []
-        prefix = f"{column}="
-        return sorted(st.getPath().getName()[len(prefix):] for st in fs.listStatus(p)
-                      if st.isDirectory() and st.getPath().getName().startswith(prefix))
+        prefix = f"{PARTITION_COLUMNS[name]}="
+        folders = self.live_folders(name) if name in REPLACED_TABLES else self.fs.list_folders(self.path(name))
+        parts = {folder.rsplit("/", 1)[-1] for folder in folders}
+        return sorted(part[len(prefix):] for part in parts if part.startswith(prefix))
 
     def count(self, name: str) -> int:
         return self.read(name).count()

@@ -39,6 +39,13 @@ QUARANTINE = _s(("post_id", LongType()), ("item_id", LongType()), ("shop_id", Lo
 TARGET_STATE = _s(("item_id", LongType()), ("shop_id", LongType()), ("month", DateType()),
                   ("loaded_at", TimestampNTZType()), ("units", DoubleType()))
 
+# What a forecast stored as actual and error before a streamed target changed them.
+FIRST_ACTUALS = _s(("forecast_id", LongType()), ("month", DateType()), ("actual", DoubleType()),
+                   ("abs_error", DoubleType()))
+
+# Posts that the problem stream has judged (first delivery wins).
+FLAG_POSTS = _s(("post_id", LongType()))
+
 # Verdict per post seen by the streaming daily counts (first delivery wins).
 POST_VERDICTS = _s(("post_id", LongType()), ("day", DateType()), ("accepted", BooleanType()),
                    ("flagged", BooleanType()), ("month", DateType()))
@@ -54,9 +61,12 @@ STORED_TABLES = {
     "problems": PROBLEMS,
     "quarantine": QUARANTINE,
     "target_state": TARGET_STATE,
+    "first_actuals": FIRST_ACTUALS,
+    "flag_posts": FLAG_POSTS,
     "daily_feedback": DAILY_FEEDBACK,
     "post_verdicts": POST_VERDICTS,
 }
 
 # Tables written partitioned, and by which column.
-PARTITION_COLUMNS = {"forecasts": "month", "target_state": "month", "post_verdicts": "month"}
+PARTITION_COLUMNS = {"forecasts": "month", "target_state": "month", "first_actuals": "month",
+                     "post_verdicts": "month"}

@@ -11,6 +11,7 @@ from shelfcast.operators import targets as tg
 from shelfcast.plans.common import ACCEPTED_CTE, LOADED_ITEMS_CTE, LOADED_SHOPS_CTE, with_ctes
 from shelfcast.plans.feedback import (
     FLAG_PROBLEMS_SQL, SUBMIT_FEEDBACK_SQL, append_feedback, open_problems, quarantine_rejected,
+    seed_problems,
 )
 from shelfcast.plans.modeling import SCORE_WITH_MODEL_FILE_SQL
 from shelfcast.plans.publishing import MERGE_LATE_ACTUALS_SQL
@@ -23,22 +24,30 @@ KEY = ["item_id", "shop_id", "month"]
 
 
 def _catalogues(store: TableStore, t: Tables) -> tuple[DataFrame, DataFrame]:
-    """Loaded items and shops, staged once so every micro-batch joins a fixed copy."""
-    if not store.done("catalogues"):
-        store.conform("items", t.items()).write.mode("overwrite").parquet(store.path("items"))
-        store.conform("shops", t.shops()).write.mode("overwrite").parquet(store.path("shops"))
-        store.mark_done("catalogues")
+    """The store's items and shops, after adding those that are new in the feeds."""
+    store.create_tables(["items", "shops"])
+    store.insert_if_absent("items", t.items(), ["item_id"])
+    store.insert_if_absent("shops", t.shops(), ["shop_id"])
     return store.read("items"), store.read("shops")
 
 
+def _unseen(batch: DataFrame, *judged: DataFrame) -> DataFrame:
+    """Submissions of a micro-batch that no earlier one judged: the first delivery's verdict stands."""
+    posts = fb.submissions(batch)
+    for earlier in judged:
+        seen = earlier.select("post_id").join(posts.select("post_id"), "post_id", "left_semi")
+        posts = posts.join(seen, "post_id", "left_anti")
+    return posts
+
+
 def feedback_ingest_into(store: TableStore, t: Tables, max_files_per_trigger=None) -> None:
     """Stream posts into the feedback table, quarantining rejected ones."""
     store.create_tables(["feedback", "quarantine"])
     items, shops = _catalogues(store, t)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        judged = store.stage_frame(
-            "verdicts", fb.with_verdict(fb.submissions(batch), items, shops))
+        posts = _unseen(batch, store.read("feedback"), store.read("quarantine"))
+        judged = store.stage_frame("verdicts", fb.with_verdict(posts, items, shops))
         quarantine_rejected(store, judged)
         append_feedback(store, judged.where("accepted").select(*fb.POST_COLUMNS))
         store.release_staging()
@@ -58,16 +67,16 @@ def stream_feedback_ingest(spark: SparkSession, folder: str, store_root: str | N
 
 def problem_flags_into(store: TableStore, t: Tables, max_files_per_trigger=None) -> None:
     """Stream posts and open problems for newly flagged pairs (first arrival wins)."""
-    store.create_tables(["problems"])
-    if not store.done("seed_problems"):
-        store.seed("problems", t.problem_log())
-        store.mark_done("seed_problems")
+    store.create_tables(["problems", "flag_posts"])
+    seed_problems(store, t.problem_log())
     items, shops = _catalogues(store, t)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        judged = store.stage_frame(
-            "verdicts", fb.with_verdict(fb.submissions(batch), items, shops))
+        posts = _unseen(batch, store.read("flag_posts"))
+        judged = store.stage_frame("verdicts", fb.with_verdict(posts, items, shops))
         open_problems(store, judged.where("accepted").select(*fb.POST_COLUMNS))
+        # last, so that a batch that stops before this is judged again as a whole
+        store.insert_if_absent("flag_posts", judged.select("post_id"), ["post_id"])
         store.release_staging()
 
     posts = stream_table(store.spark, t.folder, "feedback_posts", max_files_per_trigger)
@@ -91,15 +100,13 @@ def late_actuals_into(store: TableStore, t: Tables, max_files_per_trigger=None)
     (loaded_at, units) over a key's state rows, so replaying a batch appends
     duplicates that change nothing.
 
-    The live forecasts of a touched month are recomputed from the stored
-    snapshot (the input forecasts table, which is never written) and the
-    effective-target state, so a restatement (even to a missing value) gives
-    exactly what one batch merge of all rows gives.
+    Targets are merged into the stored rows of the months they touch. The
+    actual and error that a forecast had before its first target are kept
+    aside, so a restatement (even to a missing value) gives exactly what one
+    batch merge of all rows gives.
     """
-    store.create_tables(["forecasts", "target_state"])
-    if not store.done("seed_forecasts"):
-        store.seed("forecasts", t.forecasts())
-        store.mark_done("seed_forecasts")
+    store.create_tables(["forecasts", "target_state", "first_actuals"])
+    store.seed_once("forecasts", t.forecasts())
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         u = F.when(F.isnan("units"), F.lit(None).cast("double")).otherwise(F.col("units"))
@@ -115,11 +122,18 @@ def late_actuals_into(store: TableStore, t: Tables, max_files_per_trigger=None)
         state = store.read("target_state").where(F.col("month").isin(months))
         units = (state.groupBy(*KEY).agg(F.max(F.struct("loaded_at", "units")).alias("_l"))
                  .select(*KEY, F.col("_l.units").alias("units")))
-        snapshot = t.forecasts().where(F.col("month").isin(months))
-        merged = tg.merge_actuals(snapshot, units).drop("changed")
-        fresh = store.stage("forecasts", merged)
-        if not fresh.isEmpty():
-            store.overwrite_partitions("forecasts", fresh)
+        stored = store.read("forecasts").where(F.col("month").isin(months))
+        first = store.read("first_actuals").where(F.col("month").isin(months)).select(
+            F.col("forecast_id").alias("id"), F.struct("actual", "abs_error").alias("first"))
+        before = F.coalesce("first", F.struct("actual", "abs_error"))
+        original = (stored.join(first, "id", "left").withColumn("first", before)
+                    .withColumn("actual", F.col("first.actual"))
+                    .withColumn("abs_error", F.col("first.abs_error")).select(*stored.columns))
+        merged = store.stage_frame("merged", tg.merge_actuals(original, units))
+        changed = merged.where("changed").select("id")
+        store.insert_if_absent("first_actuals", stored.join(changed, "id", "left_semi").select(
+            F.col("id").alias("forecast_id"), "month", "actual", "abs_error"), ["forecast_id"])
+        store.overwrite_partitions("forecasts", merged)
         store.release_staging()
 
     targets = stream_table(store.spark, t.folder, "target_rows", max_files_per_trigger)
@@ -184,7 +198,7 @@ def daily_feedback_counts_into(store: TableStore, t: Tables, max_files_per_trigg
                        F.count(F.when(F.col("accepted"), F.lit(1))).alias("n_accepted"),
                        F.count(F.when(F.col("flagged"), F.lit(1))).alias("n_flagged")))
         kept = store.read("daily_feedback").where(~F.col("day").isin(days))
-        store.seed("daily_feedback", store.stage("daily_feedback", kept.unionByName(recount)))
+        store.seed("daily_feedback", kept.unionByName(recount))
         store.release_staging()
 
     posts = stream_table(store.spark, t.folder, "feedback_posts", max_files_per_trigger)

@@ -102,3 +102,26 @@ def test_score_stream_restart_neither_loses_nor_repeats(spark, stream_folder, sc
     got = sorted((r.item_id is None, r.predicted) for r in out.collect())
     assert [g[0] for g in got] == [False, False, True]
     assert [g[1] for g in got] == pytest.approx([0.55, 0.55, 0.0])
+
+
+def test_a_redelivered_post_is_not_judged_again(spark, stream_folder, scratch):
+    # Made-up posts for the test: the first delivery lacks its author, the second has one.
+    first = (9, 1, 0, "", "flag", True, T(2025, 1, 1), T(2025, 1, 1))
+    again = (9, 1, 0, "eva", "flag", True, T(2025, 1, 1), T(2025, 1, 5))
+    for part, post in enumerate([first, again]):
+        arrive(spark, stream_folder, "feedback_posts", [post], part)
+        comments = jobs.stream_feedback_ingest(spark, stream_folder, store_root=f"{scratch}/a")
+        problems = jobs.stream_problem_flags(spark, stream_folder, store_root=f"{scratch}/b")
+    assert comments.count() == 0
+    assert [r.reason for r in problems.collect()] == ["stored"]
+
+
+def test_late_actuals_keep_published_rows(spark, stream_folder, scratch):
+    root = f"{scratch}/store"
+    store = TableStore(spark, root)
+    store.create_tables(["forecasts"])
+    store.seed("forecasts", frame(spark, "forecasts", [forecast(50, 1, 0, D(2025, 1, 1), 9.0, 2.0, 7.0)]))
+    for part, units in enumerate([6.0, None]):
+        arrive(spark, stream_folder, "target_rows", [(1, 0, D(2025, 1, 1), units, T(2025, 2 + part, 1))], part)
+        out = jobs.stream_late_actuals(spark, stream_folder, store_root=root).collect()
+        assert [(r.id, r.actual, r.abs_error) for r in out] == [(50, *((6.0, 3.0) if units else (2.0, 7.0)))]

@@ -193,3 +193,37 @@ def test_pair_history_needs_both_ids(spark, odd):
     from shelfcast.plans import reports
     with pytest.raises(ValueError):
         reports.pair_history(spark, odd, item_id=1)
+
+
+def test_failed_write_leaves_the_stored_month(spark, tiny, scratch):
+    root = f"{scratch}/store"
+    publishing.publish_forecast(spark, tiny, month="2025-02-01", store_root=root)
+    store = TableStore(spark, root)
+    before = sorted(store.read("forecasts").collect())
+    broken = store.read("forecasts").withColumn(
+        "predicted", F.when(F.col("item_id") == 1, F.raise_error(F.lit("lost")).cast("double")).otherwise(1.0))
+    for write in (lambda: store.replace_month(broken, D(2025, 2, 1)),
+                  lambda: store.overwrite_partitions("forecasts", broken), lambda: store.seed("forecasts", broken)):
+        with pytest.raises(Exception, match="lost"):
+            write()
+        assert sorted(store.read("forecasts").collect()) == before
+
+
+def test_later_jobs_keep_published_rows_and_a_second_night_publishes_the_new_month(spark, tiny, scratch):
+    root = f"{scratch}/store"
+    refresh.nightly_refresh(spark, tiny, store_root=root)
+    published = rows(TableStore(spark, root).read("forecasts"), "id", "month", "predicted")
+    assert rows(publishing.merge_late_actuals(spark, tiny, store_root=root), "id", "month", "predicted") == published
+    write_tables(spark, f"{scratch}/more", {"feature_rows": [features(2, 1, D(2025, 4, 1), 10.0)]})
+    spark.read.parquet(f"{scratch}/more/feature_rows.parquet").write.mode("append").parquet(f"{tiny}/feature_rows.parquet")
+    refresh.nightly_refresh(spark, tiny, store_root=root)
+    after = rows(TableStore(spark, root).read("forecasts"), "id", "month", "predicted")
+    assert [r for r in after if r[1] != D(2025, 4, 1)] == published
+    assert [r[2] for r in after if r[1] == D(2025, 4, 1)] == pytest.approx([5.95])
+
+
+def test_missing_predictions_are_not_published(spark, tiny, scratch):
+    t = Tables(spark, tiny)
+    batch = t.forecasts().withColumn("predicted", F.when(F.col("id") == 1, float("nan")).when(F.col("id") == 2, 1.0))
+    found = publishing.batch_violations(batch, t.items(), t.shops())
+    assert rows(found, "id", "rule") == [(1, "missing_prediction"), (3, "missing_prediction")]
