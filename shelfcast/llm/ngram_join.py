@@ -69,8 +69,9 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
 class PrefixTree:
     """Ordered sets that share their beginnings, searched for one linked set per component."""
 
-    def __init__(self, percent: int):
+    def __init__(self, percent: int, elements: int):
         self.percent = percent
+        self.held = np.zeros(elements, bool)  # elements of the set searched for
         self.roots: dict[int, list] = {}
         self.branches: dict[int, set[int]] = {}  # root branches by the early elements of their sets
 
@@ -106,16 +107,17 @@ class PrefixTree:
     def linked(self, grams: np.ndarray, known) -> Iterator[int]:
         """Sets in the tree that link with ``grams``, but for those that ``known`` says to skip."""
         size = len(grams)
+        self.held[:] = False
+        self.held[grams] = True
         branches = set().union(*filter(None, map(self.branches.get, self.early(grams))))
         todo = [(self.roots[first], 0, 0) for first in branches]
         while todo:
             (segment, children, low, high, names), overlap, depth = todo.pop()
             if not children and all(map(known, names)):
                 continue
-            place = np.searchsorted(grams, segment)
-            overlap += int((grams[np.minimum(place, size - 1)] == segment).sum())
+            overlap += int(np.count_nonzero(self.held[segment]))
             depth += len(segment)
-            rest = min(high - depth, size - int(np.searchsorted(grams, segment[-1], "right")))
+            rest = min(high - depth, size - int(grams.searchsorted(segment[-1], "right")))
             if overlap + rest < needed(size, low, self.percent):
                 continue
             for name in names:
@@ -124,8 +126,12 @@ class PrefixTree:
             todo += [(node, overlap, depth) for node in children.values()]
 
 
-def tree_links(ids: np.ndarray, sets: list[np.ndarray], groups: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
-    """Linked pairs that connect all that is linked; rows of one group count as connected already."""
+def tree_links(ids: np.ndarray, sets: list[np.ndarray], groups: np.ndarray, percent: int,
+               guests: np.ndarray | None = None) -> Iterator[tuple[int, int]]:
+    """Linked pairs that connect all that is linked; rows of one group count as connected already.
+
+    If some rows are ``guests``, each of them is compared only with those that are not.
+    """
     unions = Unions()
     root = unions.root
     # the global order: n-grams that few sets hold come first, so sets with only common ones in common part early
@@ -133,23 +139,29 @@ def tree_links(ids: np.ndarray, sets: list[np.ndarray], groups: np.ndarray, perc
     rank = np.empty(len(grams), np.int64)
     rank[np.argsort(count, kind="stable")] = np.arange(len(grams))
     sets = [np.sort(x) for x in np.split(rank[place], np.cumsum([len(x) for x in sets])[:-1])]
-    tree = PrefixTree(percent)
-    for i in np.argsort([len(s) for s in sets], kind="stable"):
+    tree = PrefixTree(percent, len(grams))
+    late = np.zeros(len(sets), bool) if guests is None else guests
+    for i in np.lexsort([[len(s) for s in sets], late]):
         own = int(groups[i])
-        for j in tree.linked(sets[i], lambda j: root(int(groups[j])) == root(own)):
-            unions.join(own, int(groups[j]))
-            yield int(ids[i]), int(ids[j])
-        tree.add(sets[i], int(i))
+        if guests is None or guests[i]:
+            for j in tree.linked(sets[i], lambda j: root(int(groups[j])) == root(own)):
+                unions.join(own, int(groups[j]))
+                yield int(ids[i]), int(ids[j])
+        if not late[i]:
+            tree.add(sets[i], int(i))
 
 
 def _joined(members: DataFrame, keys: list[str], percent: int) -> DataFrame:
-    """Links ``a, b`` found by one tree per group of ``keys`` over ``id, grams, component``."""
+    """Links ``a, b`` found by one tree per group of ``keys`` over ``id, grams, component`` (and ``guest``, if given)."""
+    more = ["guest"] if "guest" in members.columns else []
+
     def solve(group: pa.Table) -> pa.Table:
         sets = [np.frombuffer(x, np.uint64) for x in group["grams"].to_pylist()]
-        found = list(tree_links(group["id"].to_numpy(), sets, group["component"].to_numpy(), percent))
+        found = list(tree_links(group["id"].to_numpy(), sets, group["component"].to_numpy(), percent,
+                                *(group[c].to_numpy() for c in more)))
         return pa.table([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
-    return members.select(*keys, "id", "grams", "component").groupBy(*keys).applyInArrow(solve, "a long, b long")
+    return members.select(*keys, "id", "grams", "component", *more).groupBy(*keys).applyInArrow(solve, "a long, b long")
 
 
 def ngram_groups(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
@@ -212,10 +224,20 @@ def ngram_groups(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
               .mapInArrow(deal, "bucket long, marks binary, ids binary")
               .groupBy("bucket").applyInArrow(meet, "a long, b long"))
     families = connected_components(shared)
-    sizes = families.groupBy("component").agg(F.ceil(F.count("*") / GROUP).alias("parts"))
-    part = F.pmod(F.xxhash64("node"), F.col("parts"))
-    families = families.join(sizes, "component").select(
-        F.col("node").alias("doc_id"), F.col("component").alias("family"), "parts", part.alias("part"))
+    # large families are cut by size: sets that link lie in one class of sizes or in neighbouring ones, so each
+    # set belongs to its own class and to the next
+    large = families.groupBy("component").count().where(F.col("count") > GROUP).select("component", F.lit(True).alias("large"))
+    size_class = F.floor(F.log("n_shingles") / math.log(100 / percent) + 1e-9)
+    own, following = (F.struct(F.xxhash64("component", c).alias("family"), F.lit(home).alias("home"))
+                      for c, home in ((size_class, True), (size_class + 1, False)))
+    whole = F.array(F.struct(F.col("component").alias("family"), F.lit(True).alias("home")))
+    families = (families.join(large, "component", "left").withColumnRenamed("node", "doc_id")
+                .join(alike.select("doc_id", "n_shingles"), "doc_id")
+                .select("doc_id", F.inline(F.when(F.col("large"), F.array(own, following)).otherwise(whole)))
+                .groupBy("doc_id", "family").agg(F.max("home").alias("home")))
+    # where all come from the class before, they have met there
+    sizes = families.groupBy("family").agg(F.ceil(F.count("*") / GROUP).alias("parts"), F.max("home").alias("home")).where("home")
+    families = families.drop("home").join(sizes.drop("home"), "family").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -236,8 +258,9 @@ def ngram_groups(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
             return (large.drop("component").join(connected_components(found), F.col("id") == F.col("node"), "left")
                     .withColumn("component", F.coalesce("component", "id")).drop("node"))
 
-        leaders = labelled(links).where("id = component").withColumn(
-            "part", F.pmod(F.xxhash64("id", F.lit(1)), F.ceil(F.col("parts") / GROUP)))
+        leaders = labelled(links).where("id = component").drop("parts")
+        shares = leaders.groupBy("family").agg(F.ceil(F.count("*") / GROUP).alias("parts"))
+        leaders = leaders.join(shares, "family").withColumn("part", F.pmod(F.xxhash64("id", F.lit(1)), F.col("parts")))
         links = checkpoint(links.union(_joined(leaders, ["family", "part"], percent)))
         now = checkpoint(labelled(links))
         counts = now.groupBy("family", "component").count()
@@ -246,9 +269,11 @@ def ngram_groups(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
         apart = now.join(most, "family")
         others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
         rest = apart.where("component <> main").select("family", "part").distinct().withColumnRenamed("part", "other")
-        own = apart.join(rest, "family").select("family", "part", "other", "id", "grams", "component")
+        columns = ["family", "part", "other", "id", "grams", "component"]
+        # sets of one part have met; of two that are both outside the main component, one visits the other
+        own = apart.join(rest, "family").where("part < other or part > other and component = main").select(*columns, F.lit(False).alias("guest"))
         guests = (apart.where("component <> main").withColumnRenamed("part", "other").withColumn("part", others)
-                  .select("family", "part", "other", "id", "grams", "component"))
+                  .where("part <> other").select(*columns, F.lit(True).alias("guest")))
         links = checkpoint(links.union(_joined(own.union(guests), ["family", "part", "other"], percent)))
 
     copies = alike.join(first, "digest").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
