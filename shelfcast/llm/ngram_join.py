@@ -248,7 +248,8 @@ def ngram_groups(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
     shape = "id long, family long, parts long, part long, component long, grams binary"
     members = checkpoint(docs.join(families, "doc_id")
                          .select("text", "doc_id", "family", "parts", "part", F.col("doc_id").alias("component"))
-                         .mapInArrow(collect, shape))
+                         .mapInArrow(collect, shape)
+                         .where("length(grams) > 0"))  # a repeated doc_id may bring an empty text along
     links = checkpoint(_joined(members, ["family", "part"], percent))
 
     # families in several parts: join one set of each component, then what is still apart with everything else
