@@ -38,7 +38,12 @@ class Node:
         self.radius = math.sqrt(float((gap * gap).sum(axis=1).max()))
 
     def children(self) -> list[Node]:
-        """Nodes of half the radius that cover the members; the first keeps this node's centre."""
+        """Nodes of half the radius that cover the members; the first keeps this node's centre.
+
+        Members that all lie in one place become a node each.
+        """
+        if self._children is None and not self.radius:
+            self._children = [Node(self.points, self.members[i:i + 1]) for i in range(len(self.members))]
         if self._children is None:
             left, nodes = self.members, []
             while len(left):

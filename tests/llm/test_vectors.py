@@ -40,6 +40,15 @@ def test_top_k_equals_brute_force(vectors, rows):
     assert got == want
 
 
+def test_exact_multiples_of_a_vector_link(spark):
+    one = vector_dedup.Node(np.ones((3, 2)), np.arange(3))
+    assert [n.members.tolist() for n in one.children()] == [[0], [1], [2]]
+    x = [0.3, -1.7, 0.9]
+    rows = [(i, [c * 2.0 ** (i % 4) for c in x], 1) for i in range(6)] + [(6, [-c for c in x], 1), (7, x, 2)]
+    got = vector_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {tuple(r) for r in got} == {(i, 5, 0) for i in range(6)} | {(6, 0, 6), (7, 0, 7)}
+
+
 def test_groups_equal_brute_force(vectors, rows, monkeypatch):
     monkeypatch.setattr(vector_dedup, "BLOCK", 16)
     own = [v for v in usable(rows) if v[1].any() and v[2] is not None]
