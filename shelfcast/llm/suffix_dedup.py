@@ -88,8 +88,10 @@ def merge_runs(runs: list[Iterator[tuple[int, bytes]]]) -> Iterator[tuple[int, i
 def repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     """``doc_id, spans``: byte ranges covered by strings of ``length`` bytes that also start earlier.
 
-    Earlier means in a smaller doc_id, or before in the same document. Null
-    and shorter texts have none; rows without a doc_id take no part.
+    Earlier means in a smaller doc_id, or before in the same document. A row
+    that repeats another's doc_id and text holds the same occurrences, not
+    later ones. Null and shorter texts have none; rows without a doc_id take
+    no part.
     """
     spark = docs.sparkSession
     ship_library(spark)
@@ -123,10 +125,9 @@ def repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
                     high = low + count - 1 + length
                     key = (data[at:high], data[low:at])
                     held = parts.setdefault(b, {})
-                    if key in held:  # the same strings, all of which start earlier there
+                    owner = held.setdefault(key, (doc_id, at, count))
+                    if owner[:2] != (doc_id, at):  # the same strings, all of which start earlier there
                         settled.setdefault(b, []).append((doc_id, low, high))
-                    else:
-                        held[key] = (doc_id, at, count)
             if not parts:
                 continue
             out = []
@@ -171,8 +172,9 @@ def repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
                 continue
             equal = np.cumsum(shared < length - ahead)[own].astype(np.uint64)  # same bytes from the anchor on
             key = rolling.mixed(equal * np.uint64(rolling.INVERSE) + (before[own, ahead - 1] if ahead else np.uint64(0)))
-            _, first = np.unique(key, return_index=True)
-            again = np.delete(own, first)
+            _, first, which = np.unique(key, return_index=True, return_inverse=True)
+            earliest = own[first[which]]
+            again = own[(doc_id[own] != doc_id[earliest]) | (place[own] != place[earliest])]
             low[again] = np.where(low[again] < 0, ahead, low[again])
             high[again] = ahead
         found = np.flatnonzero(high >= 0)
