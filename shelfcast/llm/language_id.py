@@ -137,14 +137,25 @@ def train_ftrl(texts: list[str], labels: np.ndarray, classes: int, idf: np.ndarr
     return w[:-1], w[-1]
 
 
+def sample_sizes(counts: dict[str, int], most: int) -> dict[str, int]:
+    """Documents to take per language, ``most`` in all: every one of a rare language, equally many of the others."""
+    sizes, left = {}, most
+    for i, lang in enumerate(sorted(counts, key=lambda x: (counts[x], x))):
+        sizes[lang] = min(counts[lang], max(1, left // (len(counts) - i)))
+        left -= sizes[lang]
+    return sizes
+
+
 def fit(labelled: DataFrame, max_documents: int = 12_000, shards: int = 8) -> LanguageModel:
     """Train on ``labelled`` (doc_id, text, lang), whose rows without a lang are left out.
 
     N-gram statistics cover every labelled document. The regression itself is
-    fitted on a sample of about ``max_documents`` whole documents: ``shards``
-    parts train side by side and their weights are averaged. A tenth of the
-    sample is kept for the temperature. Without labelled texts the model knows
-    no language.
+    fitted on a sample of about ``max_documents`` whole documents, which holds
+    all documents of rare languages: ``shards`` parts train side by side and
+    their weights are averaged. Languages with few documents are learned by
+    every part, or the average would forget them. A tenth of the sample is kept
+    for the temperature, but for languages with under ten documents. Without
+    labelled texts the model knows no language.
     """
     spark = labelled.sparkSession
     ship_library(spark)
@@ -157,17 +168,25 @@ def fit(labelled: DataFrame, max_documents: int = 12_000, shards: int = 8) -> La
 
     scale = 1 << 40
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(scale))
-    sample = (labelled.where(lot < int(scale * min(1.0, max_documents / total)))
-              .select("text", F.array_position(F.array(*map(F.lit, languages)), F.col("lang")).alias("label"),
-                      F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(10 * shards)).alias("lot")))
+    sizes = sample_sizes(counts, max_documents)
+    label = F.array_position(F.array(*map(F.lit, languages)), F.col("lang"))
+    by_label = lambda values: F.element_at(F.array(*map(F.lit, values)), label.cast("int"))
+    limit = by_label([scale * sizes[x] / counts[x] for x in languages])
+    size = by_label([sizes[x] for x in languages])
+    sample = (labelled.where(lot < limit)
+              .select("text", label.alias("label"),
+                      F.when(size < 10, shards).otherwise(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(10 * shards))).alias("lot"),
+                      (size < 10 * shards).alias("few")))
     shared = spark.sparkContext.broadcast(idf)
 
     def train(group: pa.Table) -> pa.Table:
         w, b = train_ftrl(group["text"].to_pylist(), group["label"].to_numpy() - 1, len(languages), shared.value)
         return pa.table({"weights": [w.tobytes()], "bias": [b.tobytes()]})
 
-    trained = (sample.where(F.col("lot") >= shards).groupBy((F.col("lot") % shards).alias("shard"))
-               .applyInArrow(train, "weights binary, bias binary").collect())
+    every = F.array(*(F.lit(i).cast("long") for i in range(shards)))
+    trained = (sample.where(F.col("lot") >= shards)
+               .withColumn("shard", F.explode(F.when(F.col("few"), every).otherwise(F.array(F.col("lot") % shards))))
+               .groupBy("shard").applyInArrow(train, "weights binary, bias binary").collect())
     if not trained:  # a handful of documents may all fall into the calibration tenth
         trained = sample.groupBy(F.lit(0).alias("shard")).applyInArrow(train, "weights binary, bias binary").collect()
     model = LanguageModel(languages, idf, *(np.mean([np.frombuffer(r[i]) for r in trained], axis=0).reshape(shape)
