@@ -181,13 +181,16 @@ def ngram_groups(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, digests, marks, seen = [], [], [], {None}
-            for text in batch.column(1).to_pylist():
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 grams = ngram_set(text, n)
                 sizes.append(len(grams))
                 digests.append(hashlib.blake2b(grams, digest_size=16).digest() if len(grams) else None)
-                # one of equal sets stands for all
-                marks.append(None if digests[-1] in seen else signatures(grams, percent).tobytes())
-                seen.add(digests[-1])
+                # one of equal sets stands for all; rows without a doc_id link with nothing
+                if doc_id is None or digests[-1] in seen:
+                    marks.append(None)
+                else:
+                    marks.append(signatures(grams, percent).tobytes())
+                    seen.add(digests[-1])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(marks, pa.binary())],
                 ["doc_id", "n_shingles", "digest", "marks"])
