@@ -53,6 +53,14 @@ POST_VERDICTS = _s(("post_id", LongType()), ("day", DateType()), ("accepted", Bo
 DAILY_FEEDBACK = _s(("day", DateType()), ("n_submissions", LongType()),
                     ("n_accepted", LongType()), ("n_flagged", LongType()))
 
+# Columns of the raw catalogue and feature files that arrive as CSV.
+SHOP_FILE = "shop_name string, shop_id bigint"
+ITEM_FILE = "item_id bigint, item_name string, item_category_id bigint"
+FEATURE_FILE = ("item_id bigint, shop_id bigint, month date, date_block_num int, item_price double, "
+                "units_lag_1 double, units_lag_2 double, units_lag_3 double, units_lag_6 double, "
+                "units_lag_12 double, shop_mean_lag_1 double, item_mean_lag_1 double, "
+                "months_on_sale int, is_new_item int")
+
 STORED_TABLES = {
     "shops": SHOPS,
     "items": ITEMS,
