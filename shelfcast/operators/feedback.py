@@ -171,25 +171,46 @@ def distinct_statuses(problems: DataFrame, items: DataFrame, shops: DataFrame) -
             .orderBy(F.desc_nulls_last("last_reported_at"), F.asc_nulls_last("status")))
 
 
-def problem_distribution(problems: DataFrame, items: DataFrame, shops: DataFrame,
-                         forecasts: DataFrame) -> DataFrame:
-    """Problem-report rows per category and their share, without building the report.
+def _report_rows_per_problem(problems: DataFrame, items: DataFrame, shops: DataFrame,
+                             forecasts: DataFrame) -> DataFrame:
+    """Named problems with ``_r``, their rows in the problem report, without building the report.
 
     A problem contributes one row per matching forecast, or one when none
-    match, so counting forecasts per pair (a partial aggregate) and summing
-    ``greatest(count, 1)`` per category gives the report's row counts.
+    match, so forecasts are only counted per pair (a partial aggregate).
     """
     named = named_problems(problems, items, shops)
     pairs = named.select("item_id", "shop_id").distinct()
     counts = (forecasts.join(pairs, ["item_id", "shop_id"], "left_semi")
               .groupBy("item_id", "shop_id").agg(F.count(F.lit(1)).alias("_m")))
-    rows = named.join(counts, ["item_id", "shop_id"], "left").withColumn(
+    return named.join(counts, ["item_id", "shop_id"], "left").withColumn(
         "_r", F.greatest(F.coalesce("_m", F.lit(0)), F.lit(1)))
+
+
+def problem_distribution(problems: DataFrame, items: DataFrame, shops: DataFrame,
+                         forecasts: DataFrame) -> DataFrame:
+    """Problem-report rows per category and their share."""
+    rows = _report_rows_per_problem(problems, items, shops, forecasts)
     per_category = rows.groupBy("category_name").agg(F.sum("_r").alias("n_rows"))
     total = F.sum("n_rows").over(Window.partitionBy())
     return per_category.withColumn("share", F.col("n_rows") / total)
 
 
+def problem_distribution_by_status(problems: DataFrame, items: DataFrame, shops: DataFrame,
+                                   forecasts: DataFrame) -> DataFrame:
+    """The same under every choice of the status filter; a null status stands for all rows.
+
+    Rows without a status count under all rows only. A choice with a single
+    report row has no chart and gives nothing.
+    """
+    rows = _report_rows_per_problem(problems, items, shops, forecasts)
+    counts = rows.groupBy("status", "category_name").agg(F.sum("_r").alias("n_rows"))
+    every = counts.groupBy("category_name").agg(F.sum("n_rows").alias("n_rows")).withColumn("status", F.lit(None).cast("string"))
+    total = F.sum("n_rows").over(Window.partitionBy("status"))
+    return (counts.where(F.col("status").isNotNull()).unionByName(every).withColumn("_total", total)
+            .where(F.col("_total") > 1)
+            .select("status", "category_name", "n_rows", (F.col("n_rows") / F.col("_total")).alias("share")))
+
+
 def problem_feedback_summary(problems: DataFrame, accepted: DataFrame) -> DataFrame:
     """Per stored problem: accepted comments on its pair, flagged ones, first and last."""
     per_pair = accepted.groupBy("item_id", "shop_id").agg(

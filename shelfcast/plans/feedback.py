@@ -244,6 +244,24 @@ FROM report GROUP BY category_name
 """)
 
 
+def problem_distribution_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Problem report rows per category under each choice of the status filter (the filtered pie chart's data)."""
+    t = Tables(spark, folder)
+    return fb.problem_distribution_by_status(t.problem_log(), t.items(), t.shops(), t.forecasts())
+
+
+PROBLEM_DISTRIBUTION_BY_STATUS_SQL = with_ctes(LOADED_ITEMS_CTE, LOADED_SHOPS_CTE, PROBLEM_ROWS_CTE, body="""
+, report AS (SELECT n.status, n.category_name FROM named n LEFT JOIN forecasts f USING (item_id, shop_id)),
+choices AS (
+  SELECT status, category_name FROM report WHERE status IS NOT NULL
+  UNION ALL SELECT NULL, category_name FROM report
+)
+SELECT status, category_name, count(*) AS n_rows, count(*) / sum(count(*)) OVER (PARTITION BY status) AS share
+FROM choices GROUP BY status, category_name
+QUALIFY sum(count(*)) OVER (PARTITION BY status) > 1
+""")
+
+
 def problem_feedback_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored problem: accepted feedback on its pair and when it came."""
     t = Tables(spark, folder)

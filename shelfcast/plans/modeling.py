@@ -14,7 +14,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+from collections.abc import Callable
 
+import numpy as np
 from pyspark import SparkFiles
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -33,6 +35,7 @@ MODEL_DIR = os.path.join(os.path.dirname(__file__), os.pardir, "models")
 DEFAULT_MODEL_FILE = os.path.normpath(os.path.join(MODEL_DIR, "units_linear_v1.json"))
 HOLDOUT_MONTH = dt.date(2025, 12, 1)
 LAST_TRAINING_MONTH = dt.date(2025, 11, 1)
+FIRST_BACKTEST_MONTH = dt.date(2025, 7, 1)
 
 
 def ship_model_file(spark: SparkSession, path: str):
@@ -55,6 +58,30 @@ def score_with_model_file(spark: SparkSession, folder: str,
         "item_id", "shop_id", "month", "predicted")
 
 
+def score_with_loader(features: DataFrame, model_file: str, load: Callable[[str], object],
+                      out_dir: str | None = None) -> DataFrame:
+    """Score feature rows with a model of any kind, kept in a file.
+
+    ``load`` runs on the workers with the file's local path and returns the
+    model: an object whose ``predict`` turns a pandas frame of the feature
+    columns into one number per row. The file may lie anywhere Spark can read;
+    a missing one stops the run. So does any row without a forecast (null or
+    NaN): these rows are listed under ``<out_dir>/missing``.
+    """
+    spark = features.sparkSession
+    out = out_dir or new_work_dir(spark, "custom_model")
+    spark.sparkContext.addFile(model_file)
+    name = os.path.basename(model_file)
+    scored = sc.score_model(features, lambda: load(SparkFiles.get(name)))
+    scored.select(*sc.KEY_COLUMNS, "predicted").write.parquet(f"{out}/scored")
+    rows = spark.read.parquet(f"{out}/scored")
+    missing = rows.where(F.col("predicted").isNull())
+    if not missing.isEmpty():
+        missing.write.parquet(f"{out}/missing")
+        raise ValueError(f"{missing.count()} rows have no forecast; they are listed in {out}/missing")
+    return rows
+
+
 SCORE_WITH_MODEL_FILE_SQL = """
 SELECT item_id, shop_id, month,
        greatest(0.6 * coalesce(CASE WHEN isnan(units_lag_1) THEN NULL ELSE units_lag_1 END, 0)
@@ -127,3 +154,67 @@ def train_forecast_model(spark: SparkSession, folder: str, holdout=HOLDOUT_MONTH
               "model_rmse": metrics.model_rmse, "naive_rmse": metrics.naive_rmse}
     FileSystem(spark).touch(f"{report_dir}/report.json", json.dumps(report))
     return saved.select("item_id", "shop_id", "predicted")
+
+
+def month_moments(rows: DataFrame, columns: list[str]) -> dict[dt.date, np.ndarray]:
+    """Per month, the sums of products of all pairs of columns: all that least squares needs.
+
+    The matrices of several months add up, so one pass over the rows serves
+    every training period. What comes back is one small matrix per month.
+    """
+    pairs = [(i, j) for i in range(len(columns)) for j in range(i + 1)]
+    sums = [F.sum(F.col(columns[i]) * F.col(columns[j])).alias(f"s{n}") for n, (i, j) in enumerate(pairs)]
+    moments = {}
+    for row in rows.groupBy("month").agg(*sums).collect():
+        matrix = np.zeros((len(columns), len(columns)))
+        for (i, j), value in zip(pairs, row[1:]):
+            matrix[i, j] = matrix[j, i] = value
+        moments[row.month] = matrix
+    return moments
+
+
+def least_squares(moments: np.ndarray) -> np.ndarray:
+    """Weights of all columns but the last that come closest to the last.
+
+    Columns are scaled first; ones that others make up get the smallest weights that fit.
+    """
+    scale = np.sqrt(np.diag(moments)[:-1])
+    scale[scale == 0] = 1.0
+    inputs, target = moments[:-1, :-1] / np.outer(scale, scale), moments[:-1, -1] / scale
+    return np.linalg.lstsq(inputs, target, rcond=1e-10)[0] / scale
+
+
+def backtest(features: DataFrame, targets: DataFrame, forecasts: DataFrame, first_month: dt.date) -> DataFrame:
+    """Errors of a model refitted before each month from ``first_month`` on, next to the stored and naive forecasts.
+
+    The model of a month sees the labelled rows of earlier months only. Rows
+    count where both an actual and a stored forecast exist.
+    """
+    spark, names = features.sparkSession, sc.feature_columns(features)
+    inputs = ["one", *[f"x{i}" for i in range(len(names))]]
+    labelled = (labelled_features(features, targets).where(F.col("label").isNotNull())
+                .select("item_id", "shop_id", "month", F.lit(1.0).alias("one"),
+                        *[zero_if_missing(name).alias(x) for name, x in zip(names, inputs[1:])],
+                        zero_if_missing("units_lag_1").alias("naive"), "label"))
+    path = f"{new_work_dir(spark, 'backtest')}/labelled"
+    labelled.write.parquet(path)
+    rows = spark.read.parquet(path)
+
+    moments = month_moments(rows, [*inputs, "label"])
+    nothing = np.zeros((len(inputs) + 1, len(inputs) + 1))
+    fitted = [(month, least_squares(sum((m for past, m in moments.items() if past < month), nothing)).tolist())
+              for month in moments if month >= first_month]
+    weights = spark.createDataFrame(fitted, "month date, weights array<double>")
+    stored = (forecasts.where(F.col("month") >= F.lit(first_month)).groupBy("item_id", "shop_id", "month")
+              .agg(F.max(F.struct("id", "predicted")).alias("last")))
+    forecast = sum((F.col("weights")[i] * F.col(x) for i, x in enumerate(inputs)), F.lit(0.0))
+    tested = (rows.join(F.broadcast(weights), "month").join(stored, ["item_id", "shop_id", "month"])
+              .withColumn("model", F.greatest(forecast, F.lit(0.0))).withColumn("stored", F.col("last.predicted")))
+    rmse = lambda c: F.sqrt(F.avg((F.col(c) - F.col("label")) ** 2)).alias(f"{c}_rmse")
+    return tested.groupBy("month").agg(F.count(F.lit(1)).alias("n"), rmse("model"), rmse("stored"), rmse("naive"))
+
+
+def retraining_backtest(spark: SparkSession, folder: str, first_month=FIRST_BACKTEST_MONTH) -> DataFrame:
+    """Would a model refitted every month have beaten the published forecasts?"""
+    t = Tables(spark, folder)
+    return backtest(t.feature_rows(), t.target_rows(), t.forecasts(), as_date(first_month))

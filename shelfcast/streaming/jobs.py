@@ -7,21 +7,18 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import feedback as fb
 from shelfcast.operators import scoring as sc
-from shelfcast.operators import targets as tg
 from shelfcast.plans.common import ACCEPTED_CTE, LOADED_ITEMS_CTE, LOADED_SHOPS_CTE, with_ctes
 from shelfcast.plans.feedback import (
     FLAG_PROBLEMS_SQL, SUBMIT_FEEDBACK_SQL, append_feedback, open_problems, quarantine_rejected,
     seed_problems,
 )
 from shelfcast.plans.modeling import SCORE_WITH_MODEL_FILE_SQL
-from shelfcast.plans.publishing import MERGE_LATE_ACTUALS_SQL
+from shelfcast.plans.publishing import MERGE_LATE_ACTUALS_SQL, merge_arrivals
 from shelfcast.plans.storage import TableStore
 from shelfcast.session import new_work_dir
 from shelfcast.sources.tables import Tables
 from shelfcast.streaming.sources import run_to_end, stream_table
 
-KEY = ["item_id", "shop_id", "month"]
-
 
 def _catalogues(store: TableStore, t: Tables) -> tuple[DataFrame, DataFrame]:
     """The store's items and shops, after adding those that are new in the feeds."""
@@ -93,48 +90,12 @@ def stream_problem_flags(spark: SparkSession, folder: str, store_root: str | Non
 
 
 def late_actuals_into(store: TableStore, t: Tables, max_files_per_trigger=None) -> None:
-    """Stream target rows; keep the effective target per key; refresh affected months.
-
-    Each micro-batch appends its latest row per key to an append-only state
-    table (partitioned by month); the effective target is the maximum of
-    (loaded_at, units) over a key's state rows, so replaying a batch appends
-    duplicates that change nothing.
-
-    Targets are merged into the stored rows of the months they touch. The
-    actual and error that a forecast had before its first target are kept
-    aside, so a restatement (even to a missing value) gives exactly what one
-    batch merge of all rows gives.
-    """
+    """Stream target rows and merge them into the stored forecasts of the months they touch."""
     store.create_tables(["forecasts", "target_state", "first_actuals"])
     store.seed_once("forecasts", t.forecasts())
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        u = F.when(F.isnan("units"), F.lit(None).cast("double")).otherwise(F.col("units"))
-        latest = (batch.select(*KEY, "loaded_at", u.alias("units")).groupBy(*KEY)
-                  .agg(F.max(F.struct("loaded_at", "units")).alias("_l"))
-                  .select(*KEY, "_l.loaded_at", "_l.units"))
-        staged = store.stage("target_state", latest)
-        months = [r.month for r in staged.select("month").distinct().collect()]
-        if not months:
-            store.release_staging()
-            return
-        store.append("target_state", staged)
-        state = store.read("target_state").where(F.col("month").isin(months))
-        units = (state.groupBy(*KEY).agg(F.max(F.struct("loaded_at", "units")).alias("_l"))
-                 .select(*KEY, F.col("_l.units").alias("units")))
-        stored = store.read("forecasts").where(F.col("month").isin(months))
-        first = store.read("first_actuals").where(F.col("month").isin(months)).select(
-            F.col("forecast_id").alias("id"), F.struct("actual", "abs_error").alias("first"))
-        before = F.coalesce("first", F.struct("actual", "abs_error"))
-        original = (stored.join(first, "id", "left").withColumn("first", before)
-                    .withColumn("actual", F.col("first.actual"))
-                    .withColumn("abs_error", F.col("first.abs_error")).select(*stored.columns))
-        merged = store.stage_frame("merged", tg.merge_actuals(original, units))
-        changed = merged.where("changed").select("id")
-        store.insert_if_absent("first_actuals", stored.join(changed, "id", "left_semi").select(
-            F.col("id").alias("forecast_id"), "month", "actual", "abs_error"), ["forecast_id"])
-        store.overwrite_partitions("forecasts", merged)
-        store.release_staging()
+        merge_arrivals(store, batch)
 
     targets = stream_table(store.spark, t.folder, "target_rows", max_files_per_trigger)
     run_to_end(targets.writeStream.foreachBatch(each_batch),
