@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import export_file_name_text
 from shelfcast.operators import reports as rp
@@ -15,8 +14,8 @@ from shelfcast.plans.common import (
 )
 from shelfcast.plans.storage import FileSystem
 from shelfcast.session import new_work_dir
-from shelfcast.sources.csv import csv_export, read_csv_folder
-from shelfcast.sources.tables import Tables
+from shelfcast.sources.csv import csv_export, csv_scan
+from shelfcast.sources.tables import FILE_COL, ROW_COL, Tables, file_order
 
 # The newest first-of-month month the stored forecasts hold.
 DEFAULT_REPORT_MONTH = dt.date(2025, 12, 1)
@@ -112,8 +111,8 @@ def finance_report(spark: SparkSession, folder: str, month=DEFAULT_REPORT_MONTH,
         fs.delete_own(parts)
     else:
         csv_export(report, target)
-    back = read_csv_folder(spark, target, report.schema)
-    return back.orderBy(F.asc_nulls_last("category_name"), "item_name", "item_id")
+    # the order of the rows in the files, since the report has no column for its last sort keys
+    return csv_scan(spark, target, report.schema, positioned=True).orderBy(*file_order()).drop(FILE_COL, ROW_COL)
 
 
 def report_preview(spark: SparkSession, folder: str, month=DEFAULT_REPORT_MONTH) -> DataFrame:

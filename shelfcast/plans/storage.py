@@ -33,6 +33,7 @@ COLUMN_DEFAULTS = {"model_version": DEFAULT_MODEL_VERSION, "status": PENDING_STA
 TIME_COLUMNS = ("created_at", "reported_at")
 # Tables whose rows get replaced; the others only grow.
 REPLACED_TABLES = ("forecasts", "daily_feedback")
+UNFINISHED = "unfinished-"
 
 
 class FileSystem:
@@ -183,11 +184,22 @@ class TableStore:
     def prepare(self, name: str, df: DataFrame) -> str:
         """Write rows of a replaced table where no reader sees them; returns the write's name."""
         write = f"write=w{uuid.uuid4().hex[:12]}"
-        writer = self.conform(name, df).write.mode("errorifexists")
+        self._write(name, df, f"{self.path(name)}/{write}", "errorifexists")
+        return write
+
+    def _write(self, name: str, df: DataFrame, path: str, mode: str) -> None:
+        """Write rows in the table's schema, and note the highest id among them beside the table."""
+        rows, ids = self.conform(name, df), None
+        if "id" in rows.columns:
+            ids = Observation(f"ids_{uuid.uuid4().hex[:12]}")
+            rows = rows.observe(ids, F.max("id").alias("top"))
+        writer = rows.write.mode(mode)
         if name in PARTITION_COLUMNS:
             writer = writer.partitionBy(PARTITION_COLUMNS[name])
-        writer.parquet(f"{self.path(name)}/{write}")
-        return write
+        writer.parquet(path)
+        top = ids.get.get("top") if ids else None
+        if top is not None:
+            self.fs.touch(f"{self.path(name)}/_ids/{top}")
 
     def prepared(self, name: str, write: str) -> DataFrame:
         """The rows of one prepared write."""
@@ -237,10 +249,11 @@ class TableStore:
             added = self._written_folders(name, self.prepare(name, df))
             self._set_live(name, self.live_folders(name) + added)
             return
-        writer = self.conform(name, df).write.mode("append")
-        if name in PARTITION_COLUMNS:
-            writer = writer.partitionBy(PARTITION_COLUMNS[name])
-        writer.parquet(self.path(name))
+        # while this mark stands, the noted ids may lack those of a write that stopped
+        unfinished = f"{self.path(name)}/_ids/{UNFINISHED}{uuid.uuid4().hex[:12]}"
+        self.fs.touch(unfinished)
+        self._write(name, df, self.path(name), "append")
+        self.fs.delete_own(unfinished)
 
     def append_rows(self, name: str, df: DataFrame, now=None, id_order: list | None = None
                     ) -> None:
@@ -268,6 +281,11 @@ class TableStore:
         self.append(name, rows)
 
     def next_id(self, name: str) -> int:
+        """An id above all stored ones: from the noted ids, or from the rows if a write stopped halfway."""
+        folder = f"{self.path(name)}/_ids"
+        noted = [path.rsplit("/", 1)[-1] for path in self.fs.list_files(folder)] if self.fs.exists(folder) else []
+        if noted and not any(note.startswith(UNFINISHED) for note in noted):
+            return max(map(int, noted)) + 1
         top = self.read(name).agg(F.max("id")).first()[0]
         return 0 if top is None else int(top) + 1
 
