@@ -209,6 +209,25 @@ def decode_column(spark: SparkSession, tokenizer: str, ids: Column) -> Column:
     return decode(ids)
 
 
+def round_trip_column(spark: SparkSession, tokenizer: str, text: Column) -> Column:
+    """Token ids of a text column and the text decoded from them, as ``struct<ids, text>``.
+
+    One step does both, so that a task loads the vocabulary once. Null and
+    empty texts have no ids and decode to an empty text.
+    """
+    ship_library(spark)
+    spec = read_spec(spark, tokenizer)
+
+    @F.arrow_udf("struct<ids:array<int>,text:string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = loaded(WordBPE, spec.value)
+        for texts in batches:
+            ids = bpe.encode(texts.to_pylist())
+            yield pa.StructArray.from_arrays([ids, bpe.decode(ids)], ["ids", "text"])
+
+    return both(text)
+
+
 def encoding_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: token count and digests of its ids and of the text decoded from them.
 
@@ -216,9 +235,9 @@ def encoding_digests(spark: SparkSession, folder: str) -> DataFrame:
     these digests agree. Every whole text counts; a null text is empty.
     """
     tokenizer = tokenizer_file("word_bpe_49k.json")
-    encoded = documents(spark, folder).select(
-        "doc_id", encode_column(spark, tokenizer, F.col("text")).alias("ids"))
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decode_column(spark, tokenizer, F.col("ids")), 256).alias("decoded_sha256"))
+    coded = documents(spark, folder).select("doc_id", round_trip_column(spark, tokenizer, F.col("text")).alias("coded"))
+    ids = F.col("coded.ids")
+    return coded.select(
+        "doc_id", F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("coded.text", 256).alias("decoded_sha256"))
