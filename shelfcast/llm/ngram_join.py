@@ -48,6 +48,10 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     belongs to a class of sizes; linked sets lie in the same class or in
     neighbouring ones, so each set is cut for its own class and for the next.
     Empty parts count only for sets with too few others.
+
+    Parts of one or two elements also agree in sets that share no more than a
+    passage. Of the parts that linked sets must have in common beyond the one
+    needed, each set leaves out half, the smallest: one is always left.
     """
     ratio = 100 / percent
     own = int(math.log(len(grams)) / math.log(ratio) + 1e-9)
@@ -59,7 +63,11 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
         order = np.argsort(part, kind="stable")
         held, first = np.unique(part[order], return_index=True)
         sums = np.add.reduceat(rolling.mixed(grams[order]), first)
-        if len(held) <= differ:
+        spare = (len(held) - differ - 1) // 2
+        if spare > 0:
+            kept = np.argsort(np.diff(first, append=len(grams)), kind="stable")[spare:]
+            held, sums = held[kept], sums[kept]
+        elif len(held) <= differ:
             empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), held)
             held, sums = np.append(held, empty), np.append(sums, np.zeros(len(empty), np.uint64))
         out.append(rolling.mixed(sums + rolling.mixed(held + np.uint64(size_class * 2**32 + 1))))
@@ -226,7 +234,11 @@ def ngram_groups(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
     shared = (alike.where("marks is not null").select("doc_id", "marks")
               .mapInArrow(deal, "bucket long, marks binary, ids binary")
               .groupBy("bucket").applyInArrow(meet, "a long, b long"))
-    families = connected_components(shared)
+    # one document stands for all with the same set; families of a single set have nothing to compare
+    standing = alike.where("marks is not null").groupBy("digest").agg(F.min("doc_id").alias("node")).select("node").distinct()
+    families = connected_components(shared).join(standing, "node")
+    several = families.groupBy("component").agg(F.count("*").alias("sets")).where("sets > 1")
+    families = checkpoint(families.join(several.select("component"), "component"))
     # large families are cut by size: sets that link lie in one class of sizes or in neighbouring ones, so each
     # set belongs to its own class and to the next
     large = families.groupBy("component").count().where(F.col("count") > GROUP).select("component", F.lit(True).alias("large"))
