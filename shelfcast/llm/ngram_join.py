@@ -188,31 +188,31 @@ def ngram_groups(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, marks, seen = [], [], [], {None}
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                grams = ngram_set(text, n)
-                sizes.append(len(grams))
-                digests.append(hashlib.blake2b(grams, digest_size=16).digest() if len(grams) else None)
-                # one of equal sets stands for all; rows without a doc_id link with nothing
-                if doc_id is None or digests[-1] in seen:
-                    marks.append(None)
-                else:
-                    marks.append(signatures(grams, percent).tobytes())
-                    seen.add(digests[-1])
+            grams = [ngram_set(text, n) for text in batch.column(1).to_pylist()]
+            digests = [hashlib.blake2b(x, digest_size=16).digest() if len(x) else None for x in grams]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(marks, pa.binary())],
-                ["doc_id", "n_shingles", "digest", "marks"])
+                [batch.column(0), pa.array([len(x) for x in grams], pa.int64()), pa.array(digests, pa.binary())],
+                ["doc_id", "n_shingles", "digest"])
 
-    described = checkpoint(docs.mapInArrow(describe, "doc_id long, n_shingles long, digest binary, marks binary"))
+    described = checkpoint(docs.mapInArrow(describe, "doc_id long, n_shingles long, digest binary"))
     alike = described.where("digest is not null and doc_id is not null")
     first = alike.groupBy("digest").agg(F.min("doc_id").alias("first"))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not len(batch):
+            # of equal sets the one with the smallest id stands for all; rows without an id link with nothing
+            own: dict[bytes, tuple[int, np.ndarray]] = {}
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                grams = ngram_set(text, n)
+                if doc_id is not None and len(grams):
+                    digest = hashlib.blake2b(grams, digest_size=16).digest()
+                    if digest not in own or doc_id < own[digest][0]:
+                        own[digest] = doc_id, grams
+            if not own:
                 continue
-            marks = [np.frombuffer(x, np.uint64) for x in batch.column(1).to_pylist()]
-            mark, doc_id = np.concatenate(marks), np.repeat(batch.column(0).to_numpy(), [len(x) for x in marks])
+            marks = [signatures(grams, percent) for _, grams in own.values()]
+            mark = np.concatenate(marks)
+            doc_id = np.repeat(np.array([i for i, _ in own.values()], np.int64), [len(x) for x in marks])
             bucket = (mark >> np.uint64(32)) % np.uint64(buckets)
             order = np.argsort(bucket, kind="stable")
             held, start = np.unique(bucket[order], return_index=True)
@@ -231,11 +231,11 @@ def ngram_groups(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
         pairs = np.unique(np.column_stack([doc_id, leader])[doc_id != leader], axis=0)
         return pa.table([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
-    shared = (alike.where("marks is not null").select("doc_id", "marks")
-              .mapInArrow(deal, "bucket long, marks binary, ids binary")
+    # signatures take more room than texts: they are computed where they are sent, not stored
+    shared = (docs.mapInArrow(deal, "bucket long, marks binary, ids binary")
               .groupBy("bucket").applyInArrow(meet, "a long, b long"))
     # one document stands for all with the same set; families of a single set have nothing to compare
-    standing = alike.where("marks is not null").groupBy("digest").agg(F.min("doc_id").alias("node")).select("node").distinct()
+    standing = first.select(F.col("first").alias("node")).distinct()
     families = connected_components(shared).join(standing, "node")
     several = families.groupBy("component").agg(F.count("*").alias("sets")).where("sets > 1")
     families = checkpoint(families.join(several.select("component"), "component"))
