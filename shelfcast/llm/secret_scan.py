@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.common import documents
@@ -40,31 +40,39 @@ RULES = (
     Rule("hex", r"[0-9a-f]{16,}", 16),  # shorter runs never count, so they needn't match
 )
 
-LEDGER = "blob binary, rules array<string>, spans array<struct<start:int,rule:string,end:int>>"
+SPANS = "array<struct<start:int,rule:string,end:int>>"
+LEDGER = f"blob binary, rules array<string>, spans {SPANS}"
+MATCHES = "array<struct<rule:string,nth:int,gap:int,size:int,counts:boolean>>"
 
 
-def rule_spans(text: Column, rule: Rule) -> Column:
-    """Spans of one rule in a text, in characters, end exclusive.
+def rule_matches(text: Column, rule: Rule) -> Column:
+    """Every match of one rule: the length of the text since the one before, its own, and whether it counts.
 
-    Matches run from left to right without overlap. Their places follow from
-    the lengths of the matches and of the text between them.
+    Matches run from left to right without overlap.
     """
     pattern = F.lit(rule.pattern)
-    span = "struct<start:int,rule:string,end:int>"
     matches = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"),
                            F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
                            F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"))
-    found = F.aggregate(
-        F.filter(matches, lambda m: m["match"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("spans")),
-        lambda acc, m: F.struct(
-            (acc["at"] + F.length(m["gap"]) + F.length(m["match"])).alias("at"),
-            F.when(F.length(m["value"]) >= rule.least, F.concat(acc["spans"], F.array(F.struct(
-                (acc["at"] + F.length(m["gap"])).alias("start"), F.lit(rule.name).alias("rule"),
-                (acc["at"] + F.length(m["gap"]) + F.length(m["match"])).alias("end")))))
-            .otherwise(acc["spans"]).alias("spans")),
-        lambda acc: acc["spans"])
-    return F.when(text.rlike(rule.pattern), found).otherwise(F.array().cast(f"array<{span}>"))
+    found = F.transform(F.filter(matches, lambda m: m["match"].isNotNull()), lambda m, i: F.struct(
+        F.lit(rule.name).alias("rule"), i.alias("nth"), F.length(m["gap"]).alias("gap"),
+        F.length(m["match"]).alias("size"), (F.length(m["value"]) >= rule.least).alias("counts")))
+    return F.when(text.rlike(rule.pattern), found.cast(MATCHES)).otherwise(F.array().cast(MATCHES))
+
+
+def scanned(blobs: DataFrame, rules) -> DataFrame:
+    """Ledger rows of ``blobs`` (blob, text, rules): places in characters, end exclusive.
+
+    A match's place is the sum of all lengths up to it, taken over the text's
+    matches as rows, so the work grows with their number and not its square.
+    """
+    matches = F.concat(*[F.when(F.array_contains("rules", r.name), rule_matches(F.col("text"), r))
+                         .otherwise(F.array().cast(MATCHES)) for r in rules])
+    so_far = Window.partitionBy("blob", "rule").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
+    rows = (blobs.select("blob", "rules", F.explode_outer(matches).alias("m")).select("blob", "rules", "m.*")
+            .withColumn("end", F.sum(F.col("gap") + F.col("size")).over(so_far).cast("int")))
+    span = F.struct((F.col("end") - F.col("size")).alias("start"), "rule", "end")
+    return rows.groupBy("blob").agg(F.first("rules").alias("rules"), F.collect_list(F.when(F.col("counts"), span)).alias("spans"))
 
 
 def blob_id(text: Column) -> Column:
@@ -88,42 +96,51 @@ def scan_unseen(texts: DataFrame, ledger: str, rules=RULES) -> DataFrame:
         missing = F.array_except(missing, F.coalesce("seen", F.array().cast("array<string>")))
         blobs = blobs.join(seen, "blob", "left")
     blobs = blobs.withColumn("rules", missing).where(F.size("rules") > 0)
-    spans = F.concat(*[F.when(F.array_contains("rules", r.name), rule_spans(F.col("text"), r))
-                       .otherwise(F.array().cast("array<struct<start:int,rule:string,end:int>>")) for r in rules])
-    blobs.select("blob", "rules", spans.alias("spans")).write.mode("append").parquet(ledger)
+    scanned(blobs, rules).write.mode("append").parquet(ledger)
     return spark.read.schema(LEDGER).parquet(ledger)
 
 
 def find_secrets(docs: DataFrame, ledger: str, rules=RULES) -> DataFrame:
-    """``docs`` with ``secrets``: spans (start, rule, end) of the rules given, by start and rule order.
+    """``docs`` with ``secrets``: spans (start, kind, end, free) of the rules given, by start and rule order.
 
-    Every row of ``docs`` stays, whatever its text; one without secrets has an
-    empty array.
+    ``free`` is where the last of the spans before ends: text from there on is
+    in none of them. Every row of ``docs`` stays, whatever its text; one
+    without secrets has an empty array.
     """
     found = scan_unseen(docs, ledger, rules)
     order = {r.name: i for i, r in enumerate(rules)}
     rank = F.create_map(*[F.lit(x) for pair in order.items() for x in pair])
+    before = Window.partitionBy("_blob").orderBy("start", "nth").rowsBetween(Window.unboundedPreceding, -1)
     found = (found.where(F.size("spans") > 0).select(F.col("blob").alias("_blob"), F.explode("spans").alias("s"))
              .where(F.col("s.rule").isin(*order))
-             .groupBy("_blob").agg(F.array_sort(F.collect_set(F.struct(
-                 F.col("s.start").alias("start"), rank[F.col("s.rule")].alias("nth"), F.col("s.end").alias("end"))))
-                 .alias("_found")))
+             .select("_blob", "s.start", rank[F.col("s.rule")].alias("nth"), "s.end")
+             .repartition("_blob").distinct()
+             .withColumn("free", F.coalesce(F.max("end").over(before), F.lit(0)))
+             .groupBy("_blob").agg(F.array_sort(F.collect_list(F.struct("start", "nth", "end", "free"))).alias("_found")))
     kinds = F.array(*[F.lit(r.kind) for r in rules])
     return (docs.withColumn("_blob", blob_id(F.col("text"))).join(found, "_blob", "left")
             .withColumn("secrets", F.transform(
-                F.coalesce("_found", F.array().cast("array<struct<start:int,nth:int,end:int>>")),
-                lambda s: F.struct(s["start"].alias("start"), F.element_at(kinds, s["nth"] + 1).alias("kind"), s["end"].alias("end"))))
+                F.coalesce("_found", F.array().cast("array<struct<start:int,nth:int,end:int,free:int>>")),
+                lambda s: F.struct(s["start"].alias("start"), F.element_at(kinds, s["nth"] + 1).alias("kind"),
+                                   s["end"].alias("end"), s["free"].alias("free"))))
             .drop("_blob", "_found"))
 
 
 def redacted(text: Column, secrets: Column, placeholder: str) -> Column:
-    """The text with ``placeholder`` for each secret; overlapping ones share one."""
-    done = F.aggregate(
-        secrets, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        lambda acc, s: F.when(s["start"] < acc["at"], F.struct(F.greatest(acc["at"], s["end"]).alias("at"), acc["out"].alias("out")))
-        .otherwise(F.struct(s["end"].alias("at"), F.concat(
-            acc["out"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit(placeholder)).alias("out"))),
-        lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text))))
+    """The text with ``placeholder`` for each secret; overlapping ones share one.
+
+    The text is cut in an encoding of four bytes a character, where any place
+    is reached at once.
+    """
+    def cut(wide: Column) -> Column:
+        piece = lambda start, end: F.decode(F.substring(wide, 4 * start + 1, 4 * (end - start)), "UTF-32")
+        kept = F.transform(F.filter(secrets, lambda s: s["start"] >= s["free"]),
+                           lambda s: F.concat(piece(s["free"], s["start"]), F.lit(placeholder)))
+        last = F.element_at(secrets, -1)
+        return F.concat(F.array_join(kept, ""), piece(F.greatest(last["free"], last["end"]), F.octet_length(wide) / 4))
+
+    # a lambda's argument is computed once, not per secret
+    done = F.element_at(F.transform(F.array(F.encode(text, "UTF-32")), cut), 1)
     return F.when(F.size(secrets) > 0, done).otherwise(text)
 
 
