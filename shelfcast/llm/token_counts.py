@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,33 +77,53 @@ class PrefixCounter(WordBPE):
     def count(self, text: str | None) -> int:
         return sum(map(self.cache.__getitem__, self.split_runs(text))) if text else 0
 
-    def fit(self, text: str | None, limit: int) -> int:
-        """Characters of the longest prefix that has at most ``limit`` tokens and ends in its last one.
+    def measure(self, text: str | None, limit: int) -> tuple[int, int]:
+        """Tokens of a text, and characters of its longest prefix with at most ``limit`` tokens.
 
-        Whole runs come from the stored counts; inside the run that crosses
-        the limit, the prefixes of its words do.
+        The prefix ends in its last token, and never between a character and
+        the marks that combine with it. Whole runs come from the stored
+        counts; inside the run that crosses the limit, the prefixes of its
+        words do.
         """
-        if not text or self.count(text) <= limit:
-            return len(text or "")
-        used = at = fits = 0
-        for run in self.split_runs(text):
-            start = text.index(run, at)
-            if used + self.cache[run] > limit:
-                return max([fits, *(start + n for n, c in self.run_prefix_counts(run) if used + c <= limit)])
-            used += self.cache[run]
-            fits = at = start + len(run)
-        return fits
+        total = at = fits = 0
+        crossing = None
+        for run in self.split_runs(text or ""):
+            n = self.cache[run]
+            if crossing is None:
+                start = text.index(run, at)
+                if total + n > limit:
+                    crossing = run, start, total
+                else:
+                    fits = at = start + len(run)
+            total += n
+        if total <= limit:
+            return total, len(text or "")
+        if crossing:
+            run, start, used = crossing
+            fits = max([fits, *(start + n for n, c in self.run_prefix_counts(run) if used + c <= limit)])
+        return total, fits
 
     def run_prefix_counts(self, run: str) -> list[tuple[int, int]]:
-        """(characters, tokens) of every prefix of a run without white space."""
-        if run in self.special or not run.isascii() or "'" in run:
-            # a prefix may compose, lower-case or split otherwise than the run does
-            return [(n, self.count(run[:n])) for n in range(1, len(run) + 1)]
-        out, before = [], 0
+        """(characters, tokens) of the prefixes of a run without white space that end with a whole character.
+
+        Such a prefix normalises to a prefix of the normalised run, so its
+        count is stored with the word it ends in.
+        """
+        if run in self.special:
+            return [(len(run), 1)]
+        counts = [0]  # by bytes of the normalised run
         for piece in self.split_pieces(run):
-            counts = self.word_prefix_counts(piece)
-            out += [(len(out) + i, before + c) for i, c in enumerate(counts, 1)]
-            before += counts[-1]
+            before = counts[-1]
+            if piece[0] == "'" and len(piece) > 1:  # a contraction: cut short, it's a sign and letters
+                own = [sum(map(self.words.__getitem__, self.pieces.findall(piece[:n]))) for n in range(1, len(piece) + 1)]
+            else:
+                own = self.word_prefix_counts(piece)
+            counts += [before + c for c in own]
+        out, chars, size = [], 0, 0
+        for character in [run[i] for i in range(len(run))] if run.isascii() else regex.findall(r"\X", run):
+            chars += len(character)
+            size += sum(map(len, self.split_pieces(character)))
+            out.append((chars, counts[size]))
         return out
 
 
@@ -119,10 +140,8 @@ def count_column(spark: SparkSession, tokenizer: str, text: Column, limit: int)
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = loaded(PrefixCounter, spec.value)
         for texts in batches:
-            texts = texts.to_pylist()
-            yield pa.StructArray.from_arrays(
-                [pa.array([counter.count(t) for t in texts], pa.int64()),
-                 pa.array([counter.fit(t, limit) for t in texts], pa.int64())], ["n_tokens", "fits"])
+            found = [counter.measure(t, limit) for t in texts.to_pylist()]
+            yield pa.StructArray.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["n_tokens", "fits"])
 
     return count(text)
 
