@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import rolling
 from shelfcast.llm.common import documents, shuffle_partitions
-from shelfcast.llm.repeats import cover_mask, covered, packed, repeated_anchors, unpacked
+from shelfcast.llm.repeats import cover_mask, covered, packed, repeated_anchors, unpacked, versioned
 from shelfcast.session import ship_library
 
 PHRASE = 10
@@ -33,14 +33,16 @@ _SPACES = bytes(0x20 if 0x09 <= b <= 0x0D else b for b in range(256))
 
 
 def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
-    """``doc_id, spans``: word ranges covered by passages that also start in a smaller doc_id.
+    """``doc_id, version, spans``: word ranges covered by passages that also start in a smaller doc_id.
 
     A passage is ``length`` consecutive words, unchanged. Null and short texts
-    have none; rows without a doc_id take no part.
+    have none; rows without a doc_id take no part. Different texts with one
+    doc_id remove nothing from each other; ``version`` tells them apart (see
+    ``repeats.versioned``).
     """
     spark = docs.sparkSession
     ship_library(spark)
-    docs = docs.select("doc_id", "text")
+    docs = versioned(docs)
     buckets = 4 * shuffle_partitions(spark)
     width = length - PHRASE + 1
 
@@ -51,7 +53,12 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(d, split_words(t), t, p) for d, t, p in zip(*(c.to_pylist() for c in batch.columns)) if p]
+            rows = []
+            for doc_id, text, places, version in zip(*(c.to_pylist() for c in batch.columns)):
+                words = split_words(text) if places else []
+                # places past the end are of another text with this doc_id
+                if places := [p for p in places or [] if p + PHRASE <= len(words)]:
+                    rows.append(((doc_id, version), words, text, places))
             if not rows:
                 continue
             automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
@@ -59,8 +66,8 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
                 for place in places:
                     automaton.add_word(" " + b" ".join(words[place:place + PHRASE]).decode() + " ")
             automaton.make_automaton()
-            marks, ids, starts, counts, windows = [], [], [], [], []
-            for doc_id, words, text, _ in rows:
+            marks, ids, versions, starts, counts, windows = [], [], [], [], [], []
+            for (doc_id, version), words, text, _ in rows:
                 joined = " " + b" ".join(words).decode() + " "
                 ends = np.fromiter((end for end, _ in automaton.iter(joined)), np.int64)
                 gaps = np.flatnonzero(np.frombuffer(joined.encode("utf-32-le"), np.uint32) == 32)
@@ -74,6 +81,7 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
                 phrases = rolling.sequences(hashes, PHRASE)
                 marks.append(phrases[place])
                 ids.append(np.full(len(place), doc_id, np.int64))
+                versions.append(np.full(len(place), version, np.int64))
                 starts.append(own[first].astype(np.int32))
                 counts.append(n.astype(np.uint8))
                 windows += np.split(passage[own], first[1:]) if len(own) else []
@@ -83,15 +91,16 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
             bucket = (mark >> np.uint64(40)) % np.uint64(buckets)
             order = np.argsort(bucket, kind="stable")
             _, cut = np.unique(bucket[order], return_index=True)
-            sent = packed({"ids": np.concatenate(ids), "starts": np.concatenate(starts), "counts": np.concatenate(counts)},
-                          mark, buckets)
+            sent = packed({"ids": np.concatenate(ids), "versions": np.concatenate(versions),
+                           "starts": np.concatenate(starts), "counts": np.concatenate(counts)}, mark, buckets)
             hashed = [b"".join([windows[i].tobytes() for i in part]) for part in np.split(order, cut[1:])]
             yield pa.RecordBatch.from_arrays([*sent.columns, pa.array(hashed, pa.binary())],
-                                             ["bucket", "ids", "starts", "counts", "windows"])
+                                             ["bucket", "ids", "versions", "starts", "counts", "windows"])
 
     def compare(group: pa.Table) -> pa.Table:
         n = unpacked(group, "counts", np.uint8).astype(np.int64)
         ids, starts = unpacked(group, "ids", np.int64), unpacked(group, "starts", np.int32)
+        version = unpacked(group, "versions", np.int64)
         window = unpacked(group, "windows", np.uint64)
         owner = np.repeat(np.arange(len(n)), n)
         offset = np.arange(len(window)) - np.repeat(np.cumsum(n) - n, n)
@@ -102,14 +111,14 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         # a row per anchor: its passages all contain it, so together they are one range
         held, first, count = np.unique(owner[again], return_index=True, return_counts=True)
         low, high = offset[again[first]], offset[again[first + count - 1]]
-        return pa.table([pa.array(ids[held]), pa.array((starts[held] + low).astype(np.int32)),
-                         pa.array((starts[held] + high + length).astype(np.int32))], ["doc_id", "start", "end"])
+        return pa.table([pa.array(ids[held]), pa.array(version[held]), pa.array((starts[held] + low).astype(np.int32)),
+                         pa.array((starts[held] + high + length).astype(np.int32))], ["doc_id", "version", "start", "end"])
 
     known = docs.where("doc_id is not null")
     places = repeated_anchors(known, locate, buckets)
-    return covered(docs.join(places, "doc_id", "left").select("doc_id", "text", "places")
-                   .mapInArrow(search, "bucket long, ids binary, starts binary, counts binary, windows binary")
-                   .groupBy("bucket").applyInArrow(compare, "doc_id long, start int, end int"))
+    return covered(docs.join(places, "doc_id", "left").select("doc_id", "text", "places", "version")
+                   .mapInArrow(search, "bucket long, ids binary, versions binary, starts binary, counts binary, windows binary")
+                   .groupBy("bucket").applyInArrow(compare, "doc_id long, version long, start int, end int"))
 
 
 def remove_passages(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -126,8 +135,7 @@ def remove_passages(docs: DataFrame, length: int = 50) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(removed, pa.int64()),
                                               pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
 
-    docs = docs.select("doc_id", "text")
-    return (docs.join(repeated_passages(docs, length), "doc_id", "left").select("doc_id", "text", "spans")
+    return (versioned(docs).join(repeated_passages(docs, length), ["doc_id", "version"], "left").select("doc_id", "text", "spans")
             .mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string"))
 
 

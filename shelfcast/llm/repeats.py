@@ -63,9 +63,14 @@ def repeated_anchors(docs: DataFrame, locate: Callable[[str | None], tuple[np.nd
             .groupBy("doc_id").agg(F.collect_list("place").alias("places")))
 
 
+def versioned(docs: DataFrame) -> DataFrame:
+    """``doc_id, text, version``: rows that share a doc_id but not their text differ in ``version``."""
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
+
+
 def covered(spans: DataFrame) -> DataFrame:
-    """``doc_id, spans`` from rows of doc_id, start, end."""
-    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    """``doc_id, version, spans`` from rows of doc_id, version, start, end."""
+    return spans.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def cover_mask(length: int, spans: list[dict] | None) -> np.ndarray:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import rolling
 from shelfcast.llm.common import documents, shuffle_partitions
-from shelfcast.llm.repeats import cover_mask, covered, repeated_anchors
+from shelfcast.llm.repeats import cover_mask, covered, repeated_anchors, versioned
 from shelfcast.session import ship_library
 
 GRAM = 32
@@ -86,16 +86,17 @@ def merge_runs(runs: list[Iterator[tuple[int, bytes]]]) -> Iterator[tuple[int, i
 
 
 def repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
-    """``doc_id, spans``: byte ranges covered by strings of ``length`` bytes that also start earlier.
+    """``doc_id, version, spans``: byte ranges covered by strings of ``length`` bytes that also start earlier.
 
     Earlier means in a smaller doc_id, or before in the same document. A row
     that repeats another's doc_id and text holds the same occurrences, not
-    later ones. Null and shorter texts have none; rows without a doc_id take
+    later ones. Different texts with one doc_id are documents of their own,
+    ordered by ``version`` (see ``repeats.versioned``). Null and shorter texts have none; rows without a doc_id take
     no part.
     """
     spark = docs.sparkSession
     ship_library(spark)
-    docs = docs.select("doc_id", "text")
+    docs = versioned(docs)
     buckets = 4 * shuffle_partitions(spark)
     width = length - GRAM + 1
 
@@ -112,8 +113,9 @@ def repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
         for batch in batches:
             parts: dict[int, dict] = {}
             settled: dict[int, list] = {}
-            rows = sorted((d, i) for i, d in enumerate(batch.column(0).to_pylist()) if batch.column(2)[i].is_valid)
-            for doc_id, i in rows:
+            ids = zip(batch.column(0).to_pylist(), batch.column(3).to_pylist())
+            rows = sorted((d, v, i) for i, (d, v) in enumerate(ids) if batch.column(2)[i].is_valid)
+            for doc_id, version, i in rows:
                 text = batch.column(1)[i].as_py()
                 data = text.encode()
                 grams, anchor = located(text)
@@ -125,9 +127,9 @@ def repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
                     high = low + count - 1 + length
                     key = (data[at:high], data[low:at])
                     held = parts.setdefault(b, {})
-                    owner = held.setdefault(key, (doc_id, at, count))
-                    if owner[:2] != (doc_id, at):  # the same strings, all of which start earlier there
-                        settled.setdefault(b, []).append((doc_id, low, high))
+                    owner = held.setdefault(key, (doc_id, version, at, count))
+                    if owner[:3] != (doc_id, version, at):  # the same strings, all of which start earlier there
+                        settled.setdefault(b, []).append((doc_id, version, low, high))
             if not parts:
                 continue
             out = []
@@ -136,7 +138,7 @@ def repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
                 lefts = [k[1] for k in keys]
                 out.append((b, *front_coded([k[0] for k in keys]), bytes(map(len, lefts)), b"".join(lefts),
                             np.array([held[k] for k in keys], np.int64).T.tobytes(),
-                            np.array(settled.get(b, []), np.int64).reshape(-1, 3).tobytes()))
+                            np.array(settled.get(b, []), np.int64).reshape(-1, 4).tobytes()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x, pa.int64() if i == 0 else pa.binary()) for i, x in enumerate(zip(*out))], names)
 
@@ -144,14 +146,14 @@ def repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
 
     def merge(group: pa.Table) -> pa.Table:
         runs = group.to_pylist()
-        owners = [np.frombuffer(r["owners"], np.int64).reshape(3, -1) for r in runs]
+        owners = [np.frombuffer(r["owners"], np.int64).reshape(4, -1) for r in runs]
         offset = np.cumsum([0, *(o.shape[1] for o in owners)])
         merged = np.array(list(merge_runs([decoded(r["shared"], r["lengths"], r["tails"]) for r in runs])), np.int64)
         run, shared = merged[:, 0], merged[:, 1]
         nth = np.empty(len(run), np.int64)
         by_run = np.argsort(run, kind="stable")
         nth[by_run] = np.arange(len(run))  # runs come out in their own order
-        doc_id, place, count = np.concatenate(owners, axis=1)[:, nth]
+        doc_id, version, place, count = np.concatenate(owners, axis=1)[:, nth]
 
         # hashes of the last 1, 2, ... bytes before each anchor
         size = np.frombuffer(b"".join(r["left_lengths"] for r in runs), np.uint8).astype(np.int64)
@@ -165,7 +167,7 @@ def repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
 
         most = size[nth]  # strings start most, ..., most - count + 1 bytes before the anchor
         low, high = np.full(len(run), -1), np.full(len(run), -1)
-        order = np.lexsort([place, doc_id])
+        order = np.lexsort([place, version, doc_id])
         for ahead in range(width):
             own = order[(ahead <= most[order]) & (ahead > most[order] - count[order])]
             if not len(own):
@@ -174,19 +176,20 @@ def repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
             key = rolling.mixed(equal * np.uint64(rolling.INVERSE) + (before[own, ahead - 1] if ahead else np.uint64(0)))
             _, first, which = np.unique(key, return_index=True, return_inverse=True)
             earliest = own[first[which]]
-            again = own[(doc_id[own] != doc_id[earliest]) | (place[own] != place[earliest])]
+            again = own[(doc_id[own] != doc_id[earliest]) | (version[own] != version[earliest]) | (place[own] != place[earliest])]
             low[again] = np.where(low[again] < 0, ahead, low[again])
             high[again] = ahead
         found = np.flatnonzero(high >= 0)
-        spans = np.concatenate([np.column_stack([doc_id[found], place[found] - high[found], place[found] - low[found] + length]),
-                                *(np.frombuffer(r["settled"], np.int64).reshape(-1, 3) for r in runs)])
-        return pa.table([pa.array(spans[:, 0]), pa.array(spans[:, 1].astype(np.int32)), pa.array(spans[:, 2].astype(np.int32))],
-                        ["doc_id", "start", "end"])
+        start, end = place[found] - high[found], place[found] - low[found] + length
+        spans = np.concatenate([np.column_stack([doc_id[found], version[found], start, end]),
+                                *(np.frombuffer(r["settled"], np.int64).reshape(-1, 4) for r in runs)])
+        return pa.table([pa.array(spans[:, 0]), pa.array(spans[:, 1]), pa.array(spans[:, 2].astype(np.int32)),
+                         pa.array(spans[:, 3].astype(np.int32))], ["doc_id", "version", "start", "end"])
 
     places = repeated_anchors(docs.where("doc_id is not null"), locate, buckets)
-    return covered(docs.join(places, "doc_id", "left").select("doc_id", "text", "places")
+    return covered(docs.join(places, "doc_id", "left").select("doc_id", "text", "places", "version")
                    .mapInArrow(sort, "bucket long, " + ", ".join(f"{n} binary" for n in names[1:]))
-                   .groupBy("bucket").applyInArrow(merge, "doc_id long, start int, end int"))
+                   .groupBy("bucket").applyInArrow(merge, "doc_id long, version long, start int, end int"))
 
 
 def remove_strings(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -203,8 +206,7 @@ def remove_strings(docs: DataFrame, length: int = 100) -> DataFrame:
                 [batch.column(0), *(pa.array(x, pa.int64() if i < 3 else pa.binary()) for i, x in enumerate(zip(*rows)))],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    docs = docs.select("doc_id", "text")
-    return (docs.join(repeated_strings(docs, length), "doc_id", "left").select("doc_id", "text", "spans")
+    return (versioned(docs).join(repeated_strings(docs, length), ["doc_id", "version"], "left").select("doc_id", "text", "spans")
             .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
 

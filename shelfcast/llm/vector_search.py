@@ -25,6 +25,8 @@ from shelfcast.session import ship_library
 #: Queries and candidates that meet in one task, at most about so many.
 QUERY_PART, CANDIDATE_PART = 2048, 16384
 MAX_PIVOTS = 256
+#: Components are held within this, whose product with any other but 0 exceeds a long.
+LARGEST = 2.0**64
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -37,17 +39,19 @@ def grid_vectors(rows: DataFrame, vec_id: str, embedding: str, scale: float) ->
     """``id`` and ``v``: floor(scale * component) as packed doubles; unusable vectors are left out.
 
     Null vectors, and vectors with a null or non-finite component, are
-    unusable. Shorter vectors are filled up with zeros.
+    unusable, and so are rows without an id. Shorter vectors are filled up
+    with zeros. Values beyond 2^64 count as 2^64.
     """
     x = F.col(embedding).cast("array<double>")
     usable = x.isNotNull() & F.forall(x, lambda c: F.coalesce(~F.isnan(c) & (F.abs(c) != math.inf), F.lit(False)))
-    rows = rows.where(usable).select(F.col(vec_id).alias("id"), x.alias("x"))
+    rows = rows.where(usable & F.col(vec_id).isNotNull()).select(F.col(vec_id).alias("id"), x.alias("x"))
     width = rows.agg(F.max(F.size("x"))).first()[0] or 1
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            v = [np.floor(scale * np.pad(np.array(x, float), (0, width - len(x)))).tobytes()
-                 for x in batch.column(1).to_pylist()]
+            with np.errstate(over="ignore"):
+                v = [np.clip(np.floor(scale * np.pad(np.array(x, float), (0, width - len(x)))), -LARGEST, LARGEST).tobytes()
+                     for x in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(v, pa.binary())], ["id", "v"])
 
     return rows.mapInArrow(pack, "id long, v binary")
@@ -56,8 +60,8 @@ def grid_vectors(rows: DataFrame, vec_id: str, embedding: str, scale: float) ->
 def best_products(queries: np.ndarray, ids: np.ndarray, own: np.ndarray, candidates: np.ndarray, k: int):
     """(query row, candidate row, score) of each query's k highest products; ties go to smaller ids.
 
-    Products are exact as long as they fit in a long: doubles hold whole
-    numbers up to 2^53, and larger ones are computed with Python's integers.
+    Doubles hold whole numbers up to 2^53; larger products are computed with
+    Python's integers. Beyond the range of a long they count as its end.
     """
     order = np.argsort(ids, kind="stable")
     ids, candidates = ids[order], candidates[order]
@@ -69,7 +73,8 @@ def best_products(queries: np.ndarray, ids: np.ndarray, own: np.ndarray, candida
             scores = block @ candidates.T
         else:
             whole = lambda m: np.array([[int(x) for x in row] for row in m], object)
-            scores = whole(block) @ whole(candidates).T
+            most = 2**63 - 1
+            scores = np.clip(whole(block) @ whole(candidates).T, -most, most).astype(np.int64)
         for i, row in enumerate(scores, start):
             other = np.flatnonzero(ids != own[i])
             row = row[other]
@@ -87,7 +92,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
 
     Both tables hold ``id`` and ``v`` (see ``grid_vectors``). Equal scores go
     to the smaller id; a query gets fewer rows only if there are fewer
-    candidates.
+    candidates. Rows that share an id are candidates each by itself, so the id
+    may take several ranks; queries that share one share its ``k`` rows.
     """
     spark = candidates.sparkSession
     ship_library(spark)
