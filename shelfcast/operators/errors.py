@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.columns import abs_error, is_evaluated
+from shelfcast.functions.columns import abs_error, is_evaluated, nan_to_null
 from shelfcast.operators.evaluation import filter_evaluated
 
 PAIR = ["item_id", "shop_id"]
@@ -72,3 +72,31 @@ def error_trends(forecasts: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_forecasts"), F.size(F.collect_set("at")).cast("long").alias("n_months"),
                  slope.alias("slope"))
             .withColumn("slope", F.when(F.col("n_months") > 1, F.when(F.abs("slope") < FLAT_SLOPE, 0.0).otherwise(F.col("slope")))))
+
+
+def accuracy_as_known(forecasts: DataFrame, targets: DataFrame, months: int = 12) -> DataFrame:
+    """Each month's accuracy as it stood at the start of each of the ``months`` calendar months after it.
+
+    Only targets loaded before that moment count. Target rows are first reduced
+    to what each calendar month of loading left behind, so the history joined
+    to a forecast has at most one entry per month. ``n_changed`` counts the
+    forecasts whose units had another value, or none, a month earlier.
+    """
+    key, next_month = [*PAIR, "month"], lambda day: F.add_months(F.trunc(day, "month"), 1)
+    history = (targets.groupBy(*key, next_month("loaded_at").alias("since"))
+               .agg(F.max(F.struct("loaded_at", nan_to_null("units").alias("units"))).alias("last"))
+               .groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("since", F.col("last.units").alias("units")))).alias("history")))
+    newest = targets.agg(next_month(F.max("loaded_at"))).scalar()
+
+    def known(moment: Column) -> Column:
+        return F.try_element_at(F.filter("history", lambda h: h.since <= moment), F.lit(-1)).units
+
+    moments = F.transform(F.sequence(F.lit(1), F.lit(months)), lambda k: F.add_months(F.trunc("month", "month"), k))
+    error = F.col("predicted") - F.col("units")
+    return (forecasts.where(~F.isnan("predicted")).join(history, key)
+            .withColumn("as_of", F.explode(moments)).where(F.col("as_of") <= newest)
+            .select("month", "as_of", "predicted", known(F.col("as_of")).alias("units"),
+                    known(F.add_months("as_of", -1)).alias("units_before"))
+            .where("units is not null").groupBy("month", "as_of")
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("units").eqNullSafe(F.col("units_before"))).alias("n_changed"),
+                 F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse")))

@@ -63,3 +63,29 @@ SELECT item_id, shop_id, n_forecasts, n_months,
        CASE WHEN n_months = 1 THEN NULL WHEN abs(slope) < 1e-9 THEN 0 ELSE slope END AS slope
 FROM sums
 """)
+
+
+def accuracy_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """How a month's accuracy changed while late and corrected actuals came in, to tell when it is final."""
+    t = Tables(spark, folder)
+    return errors.accuracy_as_known(t.forecasts(), t.target_rows())
+
+
+ACCURACY_AS_KNOWN_SQL = """
+WITH moments AS (
+  SELECT DISTINCT month, (date_trunc('month', month) + to_months(k::INT))::DATE AS as_of, k
+  FROM forecasts, range(0, 13) r(k)
+), known AS (
+  SELECT t.item_id, t.shop_id, m.month, m.as_of, m.k, CASE WHEN isnan(t.units) THEN NULL ELSE t.units END AS u
+  FROM moments m JOIN target_rows t ON t.month = m.month AND t.loaded_at < m.as_of
+  QUALIFY row_number() OVER (PARTITION BY t.item_id, t.shop_id, m.month, m.as_of ORDER BY t.loaded_at DESC, u DESC NULLS LAST) = 1
+), seen AS (
+  SELECT f.month, n.as_of, f.predicted - n.u AS error, n.u IS DISTINCT FROM b.u AS changed
+  FROM forecasts f JOIN known n USING (item_id, shop_id, month)
+  LEFT JOIN known b ON (b.item_id, b.shop_id, b.month, b.k) = (n.item_id, n.shop_id, n.month, n.k - 1)
+  WHERE n.k > 0 AND n.u IS NOT NULL AND NOT isnan(f.predicted)
+    AND n.as_of <= (SELECT date_trunc('month', max(loaded_at)) + INTERVAL 1 MONTH FROM target_rows)
+)
+SELECT month, as_of, count(*) AS n, count(*) FILTER (WHERE changed) AS n_changed, avg(abs(error)) AS mae, sqrt(avg(error * error)) AS rmse
+FROM seen GROUP BY month, as_of
+"""
