@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import rolling
 from shelfcast.llm.common import documents, shuffle_partitions
-from shelfcast.llm.repeats import cover_mask, covered, packed, unpacked, versioned
+from shelfcast.llm.repeats import cover_mask, covered, packed, unpacked, versioned, with_spans
 from shelfcast.session import ship_library
 
 PHRASE = 10  # words
@@ -92,7 +92,7 @@ def occurrences(automaton: ahocorasick.Automaton, hashes: np.ndarray) -> np.ndar
 
 
 def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
-    """``doc_id, version, spans``: word ranges covered by passages that also start in a smaller doc_id.
+    """``doc_id, spans``: word ranges covered by passages that also start in a smaller doc_id.
 
     A passage is ``length`` consecutive words, unchanged. Null and short texts
     have none; rows without a doc_id take no part. Different texts with one
@@ -198,7 +198,7 @@ def remove_passages(docs: DataFrame, length: int = 50) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(removed, pa.int64()),
                                               pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
 
-    return (versioned(docs).join(repeated_passages(docs, length), ["doc_id", "version"], "left").select("doc_id", "text", "spans")
+    return (with_spans(docs, repeated_passages(docs, length))
             .mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string"))
 
 

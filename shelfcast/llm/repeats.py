@@ -69,8 +69,17 @@ def versioned(docs: DataFrame) -> DataFrame:
 
 
 def covered(spans: DataFrame) -> DataFrame:
-    """``doc_id, version, spans`` from rows of doc_id, version, start, end."""
-    return spans.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    """``doc_id, spans`` from rows of doc_id, version, start, end."""
+    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("version", "start", "end")).alias("spans"))
+
+
+def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """``doc_id, text, spans`` for every row of ``docs``, each with the spans of its own version.
+
+    The join is by doc_id alone, so that texts already dealt by it aren't shuffled again.
+    """
+    own = F.filter("spans", lambda s: s.version == F.col("version"))
+    return versioned(docs).join(spans, "doc_id", "left").select("doc_id", "text", own.alias("spans"))
 
 
 def cover_mask(length: int, spans: list[dict] | None) -> np.ndarray:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import rolling
 from shelfcast.llm.common import documents, shuffle_partitions
-from shelfcast.llm.repeats import cover_mask, covered, repeated_anchors, versioned
+from shelfcast.llm.repeats import cover_mask, covered, repeated_anchors, versioned, with_spans
 from shelfcast.session import ship_library
 
 GRAM = 32
@@ -86,7 +86,7 @@ def merge_runs(runs: list[Iterator[tuple[int, bytes]]]) -> Iterator[tuple[int, i
 
 
 def repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
-    """``doc_id, version, spans``: byte ranges covered by strings of ``length`` bytes that also start earlier.
+    """``doc_id, spans``: byte ranges covered by strings of ``length`` bytes that also start earlier.
 
     Earlier means in a smaller doc_id, or before in the same document. A row
     that repeats another's doc_id and text holds the same occurrences, not
@@ -206,7 +206,7 @@ def remove_strings(docs: DataFrame, length: int = 100) -> DataFrame:
                 [batch.column(0), *(pa.array(x, pa.int64() if i < 3 else pa.binary()) for i, x in enumerate(zip(*rows)))],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return (versioned(docs).join(repeated_strings(docs, length), ["doc_id", "version"], "left").select("doc_id", "text", "spans")
+    return (with_spans(docs, repeated_strings(docs, length))
             .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
 
