@@ -12,6 +12,8 @@ from shelfcast.sources.tables import read_table
 
 #: A word: a run without ASCII white space. The same pattern in Java and Python syntax.
 WORD = r"[^\x20\x09-\x0D]+"
+#: So many numbers of 64 ids each take about 16 MB on every machine.
+MOST_BLOCKS = 1_000_000
 
 
 def documents(spark: SparkSession, folder: str, *more: str) -> DataFrame:
@@ -48,3 +50,20 @@ def checkpoint(df: DataFrame) -> DataFrame:
     path = new_work_dir(df.sparkSession, "step")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def marked(df: DataFrame, column: str, ids: DataFrame, name: str) -> DataFrame:
+    """``df`` with a boolean column ``name``: whether ``column`` (long) is among ``ids`` (one column, long).
+
+    64 neighbouring ids share one number, a bit each. Up to ``MOST_BLOCKS`` such
+    numbers are sent to the rows of ``df``, so that long rows need not be
+    shuffled to find a few of them.
+    """
+    value = F.col(ids.columns[0])
+    bit = F.expr(f"shiftleft(1L, cast(`{ids.columns[0]}` & 63 as int))")
+    blocks = checkpoint(ids.groupBy(F.shiftright(value, 6).alias("_block")).agg(F.bit_or(bit).alias("_bits")).where("_block is not null"))
+    if blocks.count() <= MOST_BLOCKS:
+        blocks = F.broadcast(blocks)
+    found = F.getbit("_bits", F.col(column).bitwiseAND(F.lit(63)).cast("int")) == 1
+    return (df.join(blocks, F.shiftright(column, 6) == F.col("_block"), "left")
+            .withColumn(name, F.coalesce(found, F.lit(False))).drop("_block", "_bits"))

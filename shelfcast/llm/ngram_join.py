@@ -2,8 +2,10 @@
 
 Two documents link when their sets of word 4-grams agree in at least 85 % of
 their union. Sets are cut into so many parts that linked ones must share a
-whole part, and documents that share one form families. Only within families
-are sets compared: they are stored, in one global order, in a prefix tree, and
+whole part. Among documents that share one, short sketches of the sets tell
+which may link: those form families, documents that only share a passage do
+not. Only within families are sets compared: they are stored, in one global
+order, in a prefix tree, and
 each further set walks down the tree, sharing the overlap counted so far
 between all sets with a common beginning, and leaves a branch once what is
 left of either side can no longer reach the overlap needed.
@@ -21,11 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import rolling
-from shelfcast.llm.common import checkpoint, documents, shuffle_partitions
+from shelfcast.llm.common import checkpoint, documents, marked, shuffle_partitions
 from shelfcast.llm.components import Unions, connected_components
 from shelfcast.session import ship_library
 
 GROUP = 2000  # sets that meet in one task's tree, at most about so many
+SKETCHES = 4000  # sketches of one group that a task compares with as many others
+BATCH = 2000  # texts whose signatures are sent together
 
 
 def ngram_set(text: str | None, n: int) -> np.ndarray:
@@ -74,6 +78,38 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
+def sketch(grams: np.ndarray) -> bytes:
+    """For two to four bits per element, whether an odd number of elements falls on each.
+
+    Two sketches differ in at most as many bits as there are elements in one of the sets only.
+    """
+    bits = max(64, 1 << (2 * len(grams) - 1).bit_length())
+    hits = np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((hits & 1).astype(np.uint8)).tobytes()
+
+
+def folded(sketches: list[bytes]) -> np.ndarray:
+    """Sketches of several lengths, one per row, all as long as the shortest."""
+    size = min(map(len, sketches))
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(x, np.uint64).reshape(-1, size // 8), axis=0) for x in sketches])
+
+
+def close_links(ids: np.ndarray, sizes: np.ndarray, sketches: list[bytes], percent: int) -> Iterator[tuple[int, int]]:
+    """Pairs that connect all sets whose sketches are as close as those of linked sets."""
+    bits = folded(sketches)
+    apart = np.arange(len(ids))
+    while len(apart):
+        todo, apart = [apart[0]], apart[1:]
+        while todo and len(apart):
+            i = todo.pop()
+            differ = np.bitwise_count(bits[apart] ^ bits[i]).sum(axis=1, dtype=np.int64)
+            total = sizes[apart] + sizes[i]
+            near = differ <= total - 2 * needed(total, 0, percent)
+            todo += apart[near].tolist()
+            yield from ((int(ids[j]), int(ids[i])) for j in apart[near])
+            apart = apart[~near]
+
+
 class PrefixTree:
     """Ordered sets that share their beginnings, searched for one linked set per component."""
 
@@ -172,6 +208,34 @@ def _joined(members: DataFrame, keys: list[str], percent: int) -> DataFrame:
     return members.select(*keys, "id", "grams", "component", *more).groupBy(*keys).applyInArrow(solve, "a long, b long")
 
 
+def _close(shared: DataFrame, sketches: DataFrame, percent: int, buckets: int) -> DataFrame:
+    """Links ``a, b`` between sets of one group whose sketches are close.
+
+    ``shared`` (a, b) has the members of the group of each ``b``. Large groups
+    are dealt out in parts, and every two parts meet.
+    """
+    groups = checkpoint(shared.distinct())
+    parts = groups.groupBy("b").agg(F.ceil((F.count("*") + 1) / SKETCHES).alias("parts")).where("parts > 1")
+    members = groups.union(groups.select("b", "b").distinct()).join(parts, "b", "left").join(sketches, F.col("a") == F.col("id"))
+    none = F.lit(0).cast("long")
+    part = F.coalesce(F.pmod(F.xxhash64("id"), F.col("parts")), none)
+    other = F.explode(F.sequence(none, F.coalesce(F.col("parts") - 1, none)))
+    members = (members.select("b", "id", "size", "sketch", part.alias("part"), other.alias("other"))
+               .select(F.xxhash64("b", F.least("part", "other"), F.greatest("part", "other")).alias("cell"), "id", "size", "sketch"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        cell, ids, sizes = (group[c].to_numpy() for c in ("cell", "id", "size"))
+        sketches = group["sketch"].to_pylist()
+        order = np.argsort(cell, kind="stable")
+        found: list[tuple[int, int]] = []
+        for rows in np.split(order, np.flatnonzero(np.diff(cell[order])) + 1):
+            found += close_links(ids[rows], sizes[rows], [sketches[i] for i in rows], percent)
+        return pa.table([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    return (members.withColumn("bucket", F.pmod("cell", F.lit(buckets))).groupBy("bucket")
+            .applyInArrow(compare, "a long, b long"))
+
+
 def ngram_groups(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs`` (doc_id, text).
 
@@ -190,16 +254,17 @@ def ngram_groups(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
         for batch in batches:
             grams = [ngram_set(text, n) for text in batch.column(1).to_pylist()]
             digests = [hashlib.blake2b(x, digest_size=16).digest() if len(x) else None for x in grams]
+            sketches = [sketch(x) if len(x) else None for x in grams]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(x) for x in grams], pa.int64()), pa.array(digests, pa.binary())],
-                ["doc_id", "n_shingles", "digest"])
+                [batch.column(0), pa.array([len(x) for x in grams], pa.int64()), pa.array(digests, pa.binary()),
+                 pa.array(sketches, pa.binary())], ["doc_id", "n_shingles", "digest", "sketch"])
 
-    described = checkpoint(docs.mapInArrow(describe, "doc_id long, n_shingles long, digest binary"))
+    described = checkpoint(docs.mapInArrow(describe, "doc_id long, n_shingles long, digest binary, sketch binary"))
     alike = described.where("digest is not null and doc_id is not null")
     first = alike.groupBy("digest").agg(F.min("doc_id").alias("first"))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (batch.slice(i, BATCH) for batch in batches for i in range(0, len(batch), BATCH)):
             # of equal sets the one with the smallest id stands for all; rows without an id link with nothing
             own: dict[bytes, tuple[int, np.ndarray]] = {}
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
@@ -234,11 +299,10 @@ def ngram_groups(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
     # signatures take more room than texts: they are computed where they are sent, not stored
     shared = (docs.mapInArrow(deal, "bucket long, marks binary, ids binary")
               .groupBy("bucket").applyInArrow(meet, "a long, b long"))
-    # one document stands for all with the same set; families of a single set have nothing to compare
-    standing = first.select(F.col("first").alias("node")).distinct()
-    families = connected_components(shared).join(standing, "node")
-    several = families.groupBy("component").agg(F.count("*").alias("sets")).where("sets > 1")
-    families = checkpoint(families.join(several.select("component"), "component"))
+    # one document stands for all with the same set
+    standing = (alike.join(first, "digest").where(F.col("doc_id") == F.col("first"))
+                .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "sketch"))
+    families = checkpoint(connected_components(_close(shared, standing, percent, buckets)))
     # large families are cut by size: sets that link lie in one class of sizes or in neighbouring ones, so each
     # set belongs to its own class and to the next
     large = families.groupBy("component").count().where(F.col("count") > GROUP).select("component", F.lit(True).alias("large"))
@@ -261,7 +325,8 @@ def ngram_groups(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
                                              ["id", "family", "parts", "part", "component", "grams"])
 
     shape = "id long, family long, parts long, part long, component long, grams binary"
-    members = checkpoint(docs.join(families, "doc_id")
+    # few texts are in families: the others are left out before texts are sent
+    members = checkpoint(marked(docs, "doc_id", families.select("doc_id"), "in_family").where("in_family").join(families, "doc_id")
                          .select("text", "doc_id", "family", "parts", "part", F.col("doc_id").alias("component"))
                          .mapInArrow(collect, shape)
                          .where("length(grams) > 0"))  # a repeated doc_id may bring an empty text along
