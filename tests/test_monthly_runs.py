@@ -143,3 +143,13 @@ def test_distribution_under_each_status(spark):
     got = feedback.problem_distribution_by_status(spark.createDataFrame(problems, SCHEMAS["problem_log"]), items, shops, stored)
     assert {tuple(r) for r in got.collect()} == {
         ("open", "A", 3, 0.75), ("open", None, 1, 0.25), (None, "A", 5, 5 / 6), (None, None, 1, 1 / 6)}
+
+
+def test_late_actuals_join_the_stored_rows_once(spark, scratch, monkeypatch):
+    plans, stage = [], TableStore.stage_frame
+    monkeypatch.setattr(TableStore, "stage_frame", lambda store, label, df: plans.append(
+        df._jdf.queryExecution().optimizedPlan().toString()) or stage(store, label, df))
+    store, (_, targets, *_) = start(spark, scratch)
+    store.create_tables(["target_state", "first_actuals"])
+    publishing.merge_arrivals(store, targets)
+    assert [text.count("Join ") for text in plans] == [1]
