@@ -141,7 +141,7 @@ def naive_baseline_comparison(forecasts: DataFrame, items: DataFrame) -> DataFra
     The naive value of a row is the mean actual of the same item and shop one
     calendar month earlier (same day of month); rows without one are left out.
     """
-    rows = join_items(filter_evaluated(forecasts), items)
+    rows = filter_evaluated(forecasts).select("item_id", "shop_id", "month", "predicted", "actual")
     previous = (rows.groupBy("item_id", "shop_id", "month")
                 .agg(F.avg("actual").alias("naive"))
                 .withColumnRenamed("month", "prev_month"))
@@ -149,10 +149,13 @@ def naive_baseline_comparison(forecasts: DataFrame, items: DataFrame) -> DataFra
     keyed = rows.withColumn("prev_month", F.when(
         F.dayofmonth(month_before) == F.dayofmonth("month"), month_before))
     paired = keyed.join(previous, ["item_id", "shop_id", "prev_month"])
-    grouped = paired.groupBy("category_name").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(abs_error()).alias("model_mae"),
-        F.avg(F.abs(F.col("naive") - F.col("actual"))).alias("naive_mae"))
+    # categories join sums per item, so that no name travels with every row
+    per_item = paired.groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(abs_error()).alias("model"),
+        F.sum(F.abs(F.col("naive") - F.col("actual"))).alias("naive"))
+    grouped = join_items(per_item, items).groupBy("category_name").agg(
+        F.sum("n").alias("n"), (F.sum("model") / F.sum("n")).alias("model_mae"),
+        (F.sum("naive") / F.sum("n")).alias("naive_mae"))
     return grouped.withColumn("model_better", F.col("model_mae") < F.col("naive_mae"))
 
 

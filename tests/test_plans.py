@@ -76,3 +76,10 @@ def test_recent_first_explorer_equals_full_explorer(spark, sf001, scratch):
         fast = rp.explorer_rows_recent_first(stored, t.items(), t.shops(), months, shop_id,
                                              category, limit)
         assert [r.id for r in fast.collect()] == [r.id for r in full.collect()]
+
+
+def test_naive_comparison_joins_names_to_sums(spark, sf001):
+    """Names aren't carried through the join of every forecast with the month before."""
+    text = evaluation.naive_baseline_comparison(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    depth = {line.index("Join"): line for line in text.splitlines() if "Join Inner" in line}
+    assert "shop_id" not in depth[min(depth)]
