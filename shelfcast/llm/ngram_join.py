@@ -29,7 +29,7 @@ from shelfcast.session import ship_library
 
 GROUP = 2000  # sets that meet in one task's tree, at most about so many
 SKETCHES = 4000  # sketches of one group that a task compares with as many others
-BATCH = 2000  # texts whose signatures are sent together
+BATCH = 2000  # texts whose sets a task holds at once
 
 
 def ngram_set(text: str | None, n: int) -> np.ndarray:
@@ -38,6 +38,12 @@ def ngram_set(text: str | None, n: int) -> np.ndarray:
     return np.unique(rolling.sequences(data, min(n, len(data)))) if len(data) else data
 
 
+def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), BATCH):
+            yield batch.slice(start, BATCH)
+
+
 def needed(a: int, b: int, percent: int) -> int:
     """Smallest intersection with which sets of sizes a and b link."""
     return -(-percent * (a + b) // (100 + percent))
@@ -251,7 +257,7 @@ def ngram_groups(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
     buckets = 4 * shuffle_partitions(spark)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             grams = [ngram_set(text, n) for text in batch.column(1).to_pylist()]
             digests = [hashlib.blake2b(x, digest_size=16).digest() if len(x) else None for x in grams]
             sketches = [sketch(x) if len(x) else None for x in grams]
@@ -264,7 +270,7 @@ def ngram_groups(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
     first = alike.groupBy("digest").agg(F.min("doc_id").alias("first"))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (batch.slice(i, BATCH) for batch in batches for i in range(0, len(batch), BATCH)):
+        for batch in in_parts(batches):
             # of equal sets the one with the smallest id stands for all; rows without an id link with nothing
             own: dict[bytes, tuple[int, np.ndarray]] = {}
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
@@ -319,7 +325,7 @@ def ngram_groups(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
     families = families.drop("home").join(sizes.drop("home"), "family").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             grams = [ngram_set(t, n).tobytes() for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(grams, pa.binary())],
                                              ["id", "family", "parts", "part", "component", "grams"])
