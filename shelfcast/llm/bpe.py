@@ -15,7 +15,7 @@ import json
 import re
 import unicodedata
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -132,12 +132,14 @@ class WordBPE:
     def _word_ids(self, word: str) -> bytes:
         return array("i", map(self.vocab.__getitem__, self.merge(word))).tobytes()
 
-    def encode(self, texts: list[str | None]) -> pa.ListArray:
+    def encode(self, texts: Iterable[str | None]) -> pa.ListArray:
         """Token ids of whole texts; a null text has none."""
-        ids = [b"".join(map(self.cache.__getitem__, self.split_runs(t))) if t else b"" for t in texts]
-        ends = np.cumsum([0, *map(len, ids)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                        pa.array(np.frombuffer(b"".join(ids), np.int32)))
+        ids, ends = bytearray(), [0]
+        for text in texts:
+            if text:
+                ids += b"".join(map(self.cache.__getitem__, self.split_runs(text)))
+            ends.append(len(ids) // 4)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The tokens of each list joined by one space; their word-end marks stay."""
@@ -190,7 +192,10 @@ def encode_column(spark: SparkSession, tokenizer: str, text: Column) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = loaded(WordBPE, spec.value)
         for texts in batches:
-            yield bpe.encode(texts.to_pylist())
+            yield bpe.encode(t.as_py() for t in texts)
+        # the worker lives on: what later tasks do needs the room
+        bpe.words.clear()
+        bpe.cache.clear()
 
     return encode(text)
 
@@ -222,7 +227,7 @@ def round_trip_column(spark: SparkSession, tokenizer: str, text: Column) -> Colu
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = loaded(WordBPE, spec.value)
         for texts in batches:
-            ids = bpe.encode(texts.to_pylist())
+            ids = bpe.encode(t.as_py() for t in texts)
             yield pa.StructArray.from_arrays([ids, bpe.decode(ids)], ["ids", "text"])
 
     return both(text)

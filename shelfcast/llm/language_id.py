@@ -92,9 +92,9 @@ def document_frequencies(docs: DataFrame) -> np.ndarray:
         total = np.zeros(FEATURES, np.int64)
         seen = np.zeros(FEATURES, bool)
         for batch in batches:
-            for text in batch.column(0).to_pylist():
+            for text in batch.column(0):
                 seen[:] = False
-                for grams in ngrams(text or ""):
+                for grams in ngrams(text.as_py() or ""):
                     seen[grams] = True
                 total += seen
         held = np.flatnonzero(total)
@@ -226,7 +226,7 @@ def predict_column(spark: SparkSession, model: LanguageModel, text: Column) -> C
 
     @F.arrow_udf("lang string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        found = [shared.value.predict(t) for t in texts.to_pylist()]
+        found = [shared.value.predict(t.as_py()) for t in texts]
         return pa.StructArray.from_arrays([pa.array([x[0] for x in found], pa.string()),
                                            pa.array([x[1] for x in found], pa.float64())], ["lang", "score"])
 

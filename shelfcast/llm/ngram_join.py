@@ -28,8 +28,9 @@ from shelfcast.llm.components import Unions, connected_components
 from shelfcast.session import ship_library
 
 GROUP = 2000  # sets that meet in one task's tree, at most about so many
+ELEMENTS = 2_000_000  # and with about so many elements in all
 SKETCHES = 4000  # sketches of one group that a task compares with as many others
-BATCH = 2000  # texts whose sets a task holds at once
+BATCH = 500  # texts whose sets a task holds at once
 
 
 def ngram_set(text: str | None, n: int) -> np.ndarray:
@@ -44,6 +45,11 @@ def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, BATCH)
 
 
+def parts_for(size: F.Column | str) -> F.Column:
+    """In how many parts the sets of a group, of the sizes given, are joined: few sets of long texts fill a task too."""
+    return F.ceil(F.greatest(F.count("*") / GROUP, F.sum(size) / ELEMENTS))
+
+
 def needed(a: int, b: int, percent: int) -> int:
     """Smallest intersection with which sets of sizes a and b link."""
     return -(-percent * (a + b) // (100 + percent))
@@ -119,8 +125,9 @@ def close_links(ids: np.ndarray, sizes: np.ndarray, sketches: list[bytes], perce
 class PrefixTree:
     """Ordered sets that share their beginnings, searched for one linked set per component."""
 
-    def __init__(self, percent: int, elements: int):
+    def __init__(self, percent: int, elements: int, single: int = 0):
         self.percent = percent
+        self.single = single  # so many elements, the first in order, are in one set only
         self.held = np.zeros(elements, bool)  # elements of the set searched for
         self.roots: dict[int, list] = {}
         self.branches: dict[int, set[int]] = {}  # root branches by the early elements of their sets
@@ -128,7 +135,7 @@ class PrefixTree:
     def early(self, grams: np.ndarray) -> list[int]:
         """The elements of which linked sets share at least one: too few others follow."""
         least = -(-self.percent * len(grams) // 100)
-        return grams[:len(grams) - least + 1].tolist()
+        return grams[int(grams.searchsorted(self.single)):len(grams) - least + 1].tolist()
 
     # a node: [segment, children by first element, smallest and largest set size below, set ending here]
     def add(self, grams: np.ndarray, name: int) -> None:
@@ -185,11 +192,18 @@ def tree_links(ids: np.ndarray, sets: list[np.ndarray], groups: np.ndarray, perc
     unions = Unions()
     root = unions.root
     # the global order: n-grams that few sets hold come first, so sets with only common ones in common part early
-    grams, place, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    rank = np.empty(len(grams), np.int64)
-    rank[np.argsort(count, kind="stable")] = np.arange(len(grams))
-    sets = [np.sort(x) for x in np.split(rank[place], np.cumsum([len(x) for x in sets])[:-1])]
-    tree = PrefixTree(percent, len(grams))
+    grams = np.concatenate(sets)
+    grams.sort()
+    grams = grams[np.append(True, grams[1:] != grams[:-1])]
+    places = [grams.searchsorted(x).astype(np.int32) for x in sets]
+    count = np.zeros(len(grams), np.int32)
+    for place in places:
+        count[place] += 1
+    rank = np.empty(len(grams), np.int32)
+    rank[np.argsort(count, kind="stable")] = np.arange(len(grams), dtype=np.int32)
+    tree = PrefixTree(percent, len(grams), int(np.count_nonzero(count == 1)))
+    del grams, count
+    sets = [np.sort(rank[place]) for place in places]
     late = np.zeros(len(sets), bool) if guests is None else guests
     for i in np.lexsort([[len(s) for s in sets], late]):
         own = int(groups[i])
@@ -206,7 +220,7 @@ def _joined(members: DataFrame, keys: list[str], percent: int) -> DataFrame:
     more = ["guest"] if "guest" in members.columns else []
 
     def solve(group: pa.Table) -> pa.Table:
-        sets = [np.frombuffer(x, np.uint64) for x in group["grams"].to_pylist()]
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in group["grams"]]
         found = list(tree_links(group["id"].to_numpy(), sets, group["component"].to_numpy(), percent,
                                 *(group[c].to_numpy() for c in more)))
         return pa.table([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
@@ -258,12 +272,15 @@ def ngram_groups(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches):
-            grams = [ngram_set(text, n) for text in batch.column(1).to_pylist()]
-            digests = [hashlib.blake2b(x, digest_size=16).digest() if len(x) else None for x in grams]
-            sketches = [sketch(x) if len(x) else None for x in grams]
+            sizes, digests, sketches = [], [], []
+            for text in batch.column(1):
+                grams = ngram_set(text.as_py(), n)
+                sizes.append(len(grams))
+                digests.append(hashlib.blake2b(grams, digest_size=16).digest() if len(grams) else None)
+                sketches.append(sketch(grams) if len(grams) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(x) for x in grams], pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(sketches, pa.binary())], ["doc_id", "n_shingles", "digest", "sketch"])
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(sketches, pa.binary())],
+                ["doc_id", "n_shingles", "digest", "sketch"])
 
     described = checkpoint(docs.mapInArrow(describe, "doc_id long, n_shingles long, digest binary, sketch binary"))
     alike = described.where("digest is not null and doc_id is not null")
@@ -311,22 +328,22 @@ def ngram_groups(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
     families = checkpoint(connected_components(_close(shared, standing, percent, buckets)))
     # large families are cut by size: sets that link lie in one class of sizes or in neighbouring ones, so each
     # set belongs to its own class and to the next
-    large = families.groupBy("component").count().where(F.col("count") > GROUP).select("component", F.lit(True).alias("large"))
+    families = families.withColumnRenamed("node", "doc_id").join(alike.select("doc_id", "n_shingles"), "doc_id")
+    large = families.groupBy("component").agg(parts_for("n_shingles").alias("parts")).where("parts > 1").select("component", F.lit(True).alias("large"))
     size_class = F.floor(F.log("n_shingles") / math.log(100 / percent) + 1e-9)
     own, following = (F.struct(F.xxhash64("component", c).alias("family"), F.lit(home).alias("home"))
                       for c, home in ((size_class, True), (size_class + 1, False)))
     whole = F.array(F.struct(F.col("component").alias("family"), F.lit(True).alias("home")))
-    families = (families.join(large, "component", "left").withColumnRenamed("node", "doc_id")
-                .join(alike.select("doc_id", "n_shingles"), "doc_id")
-                .select("doc_id", F.inline(F.when(F.col("large"), F.array(own, following)).otherwise(whole)))
-                .groupBy("doc_id", "family").agg(F.max("home").alias("home")))
+    families = (families.join(large, "component", "left")
+                .select("doc_id", "n_shingles", F.inline(F.when(F.col("large"), F.array(own, following)).otherwise(whole)))
+                .groupBy("doc_id", "family").agg(F.max("home").alias("home"), F.max("n_shingles").alias("n_shingles")))
     # where all come from the class before, they have met there
-    sizes = families.groupBy("family").agg(F.ceil(F.count("*") / GROUP).alias("parts"), F.max("home").alias("home")).where("home")
-    families = families.drop("home").join(sizes.drop("home"), "family").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
+    sizes = families.groupBy("family").agg(parts_for("n_shingles").alias("parts"), F.max("home").alias("home")).where("home")
+    families = families.drop("home", "n_shingles").join(sizes.drop("home"), "family").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches):
-            grams = [ngram_set(t, n).tobytes() for t in batch.column("text").to_pylist()]
+            grams = [ngram_set(t.as_py(), n).tobytes() for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(grams, pa.binary())],
                                              ["id", "family", "parts", "part", "component", "grams"])
 
@@ -346,7 +363,7 @@ def ngram_groups(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
                     .withColumn("component", F.coalesce("component", "id")).drop("node"))
 
         leaders = labelled(links).where("id = component").drop("parts")
-        shares = leaders.groupBy("family").agg(F.ceil(F.count("*") / GROUP).alias("parts"))
+        shares = leaders.groupBy("family").agg(parts_for(F.length("grams") / 8).alias("parts"))
         leaders = leaders.join(shares, "family").withColumn("part", F.pmod(F.xxhash64("id", F.lit(1)), F.col("parts")))
         links = checkpoint(links.union(_joined(leaders, ["family", "part"], percent)))
         now = checkpoint(labelled(links))
